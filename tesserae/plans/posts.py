@@ -8,13 +8,15 @@ at most 24 values, so the shuffle carries at most 24 rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tesserae.functions.text import field, fields
 from tesserae.functions.time import utc_day, utc_hour_text
 from tesserae.functions.values import to_long
 from tesserae.operators.quality import Checked, split_checked
+from tesserae.streaming.runners import publish_snapshots, read_folder_stream
 
 SEP = ";"
 
@@ -114,3 +116,24 @@ f AS (SELECT parts, CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN tr
 SELECT ms AS posted_ms, make_timestamp(ms * 1000) AS posted_at, parts[2] AS user, parts[3] AS lang, parts[4] AS text
 FROM f WHERE ms IS NOT NULL AND len(parts) >= 4
 """
+
+
+def start_hourly_post_counts_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    glob: str | None = None,
+    fmt: str = "parquet",
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream raw post lines from the files of ``folder`` and publish the full per-hour counts to ``output``.
+
+    ``fmt`` is ``parquet`` for a table with a ``line`` column or ``text`` for plain line files. The
+    checkpoint keeps both the file progress and the counts, so a restart never counts a line twice.
+    """
+    schema = "line string" if fmt == "parquet" else "value string"
+    lines = read_folder_stream(spark, folder, schema, fmt=fmt, glob=glob)
+    column = "line" if fmt == "parquet" else "value"
+    return publish_snapshots(hourly_post_counts(lines, column), output, checkpoint, available_now=available_now, interval=interval)
