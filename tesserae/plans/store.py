@@ -215,16 +215,18 @@ def recommendation_features(
     metadata: DataFrame,
     tags: tuple[str, ...] = COMMON_TAGS,
     keep_tags: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
     """One wide row per review whose game, user and metadata are all known: review, game and user columns,
     the game description and a 0/1 flag per tag (NULL flags when the game's tag list is NULL).
 
-    The two joins on ``app_id`` are adjacent so they share one partitioning of the reviews; metadata
-    copies are removed first so a review is never multiplied.
+    With ``how="left"`` every distinct review is kept and unknown sides give NULL columns. The two
+    joins on ``app_id`` are adjacent so they share one partitioning of the reviews; metadata copies
+    are removed first so a review is never multiplied.
     """
     meta = multi_hot(metadata.dropDuplicates(["app_id"]).select("app_id", "description", "tags"), "tags", tags)
     if not keep_tags:
         meta = meta.drop("tags")
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
-    out = facts.join(games.select(*GAME_COLUMNS), "app_id").join(meta, "app_id")
-    return out.join(users, "user_id")
+    out = facts.join(games.select(*GAME_COLUMNS), "app_id", how).join(meta, "app_id", how)
+    return out.join(users, "user_id", how)
