@@ -40,15 +40,20 @@ def parse_game_catalog(catalog: DataFrame) -> Checked:
         failed = F.col(name).isNotNull() & ~is_list_literal(F.col(name))
         bad = F.when(failed, F.lit(f"unreadable {name}")) if bad is None else bad.when(failed, F.lit(f"unreadable {name}"))
     tagged = catalog.withColumn("__reason", bad)
+
+    def col(name: str) -> Column:
+        # A catalogue file may lack some of the scraped columns; those read as NULL.
+        return F.col(name) if name in catalog.columns else F.lit(None).cast("string")
+
     typed = tagged.select(
-        F.col("Title").alias("title"),
-        to_month_day_year(F.col("Release_Date")).alias("release_date"),
-        parse_list_literal(F.col("Team")).alias("teams"),
-        parse_list_literal(F.col("Genres")).alias("genres"),
-        to_decimal_number(F.col("Rating")).alias("rating"),
-        *[to_count(F.col(src)).alias(dst) for dst, src in COUNT_COLUMNS.items()],
-        F.col("Summary").alias("summary"),
-        parse_list_literal(F.col("Reviews")).alias("reviews"),
+        col("Title").alias("title"),
+        to_month_day_year(col("Release_Date")).alias("release_date"),
+        parse_list_literal(col("Team")).alias("teams"),
+        parse_list_literal(col("Genres")).alias("genres"),
+        to_decimal_number(col("Rating")).alias("rating"),
+        *[to_count(col(src)).alias(dst) for dst, src in COUNT_COLUMNS.items()],
+        col("Summary").alias("summary"),
+        parse_list_literal(col("Reviews")).alias("reviews"),
     )
     quarantine = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     return Checked(typed, quarantine)
