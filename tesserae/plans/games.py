@@ -120,18 +120,23 @@ def team_review_summary(catalog: DataFrame, mode: str = "parsed") -> DataFrame:
     return _review_summary(catalog, "Team", "team", mode)
 
 
-GENRE_REVIEW_SUMMARY_RAW_SQL = """
+def _raw_review_summary_sql(column: str, key: str) -> str:
+    return f"""
 WITH g AS (
   SELECT CASE WHEN regexp_full_match(Rating, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN try_cast(Rating AS DOUBLE) END AS rating,
          string_split(regexp_replace(Reviews, '[\\[\\]]', '', 'g'), ',') AS frags,
-         string_split(regexp_replace(Genres, '[\\[\\]]', '', 'g'), ',') AS keys
-  FROM game_catalog WHERE Reviews IS NOT NULL AND Genres IS NOT NULL),
+         string_split(regexp_replace("{column}", '[\\[\\]]', '', 'g'), ',') AS keys
+  FROM game_catalog WHERE Reviews IS NOT NULL AND "{column}" IS NOT NULL),
 f AS (SELECT rating, unnest(frags) AS frag, keys FROM g),
-p AS (SELECT rating, frag, trim(unnest(keys), ' ') AS genre FROM f)
-SELECT genre, avg(rating) AS avg_rating, avg(length(frag)) AS avg_length FROM p GROUP BY genre
+p AS (SELECT rating, frag, trim(unnest(keys), ' ') AS {key} FROM f)
+SELECT {key}, avg(rating) AS avg_rating, avg(length(frag)) AS avg_length FROM p GROUP BY {key}
 """
 
 
+GENRE_REVIEW_SUMMARY_RAW_SQL = _raw_review_summary_sql("Genres", "genre")
+TEAM_REVIEW_SUMMARY_RAW_SQL = _raw_review_summary_sql("Team", "team")
+
+
 def top_titles_per_genre_k(catalog: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most-played games of each genre, ranked; identical catalogue rows count once."""
     rows = catalog.distinct()

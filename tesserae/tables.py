@@ -260,6 +260,10 @@ def team_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     return games.team_review_summary(read_table(spark, folder, "game_catalog"))
 
 
+def team_review_summary_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return games.team_review_summary(read_table(spark, folder, "game_catalog"), mode="raw")
+
+
 def top_titles_per_genre_k(spark: SparkSession, folder: str) -> DataFrame:
     return games.top_titles_per_genre_k(read_table(spark, folder, "game_catalog"))
 
