@@ -52,7 +52,7 @@ def inverted_index(tokens: DataFrame, word: str = "word", doc: str = "doc", with
 def common_to_all(index: DataFrame, docs: DataFrame, doc: str = "doc") -> DataFrame:
     """Words of an inverted index that occur in every document of ``docs``.
 
-    The document total is a one-row aggregate joined by broadcast, so no count is pulled to the driver.
+    The document total is a scalar subquery computed once by Spark, so no count passes through Python.
     """
-    total = docs.agg(F.countDistinct(doc).alias("__n_total"))
-    return index.join(F.broadcast(total), F.col("n_docs") == F.col("__n_total")).drop("__n_total")
+    total = docs.select(F.countDistinct(doc)).scalar()
+    return index.where(F.col("n_docs") == total)
