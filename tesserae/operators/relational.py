@@ -35,6 +35,34 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return F.broadcast(dim) if n <= max_rows else dim
 
 
+def salted_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", buckets: int = 32) -> DataFrame:
+    """Equi-join that spreads every key of ``fact`` over ``buckets`` tasks, for hot keys and large dimensions.
+
+    Each fact row gets a salt from a hash of its own values (stable across task retries) and each
+    dimension row is repeated once per salt, so a key holding a third of the fact rows is split over
+    ``buckets`` partitions instead of landing in one. ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)).cast("int")
+    salted_fact = fact.withColumn("__salt", salt)
+    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_fact.join(salted_dim, [on, "__salt"], how).drop("__salt")
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, buckets: int = 32
+) -> DataFrame:
+    """Join a fact table to a dimension whose key may repeat (one fact row per matching dimension row).
+
+    The dimension is broadcast when its row count is within ``max_rows``; otherwise the join is
+    salted so hot fact keys are split over ``buckets`` tasks.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return salted_join(fact, dim, on, how, buckets)
+
+
 def one_row_per_key(dim: DataFrame, key: str, value: str, pick: str = "max") -> DataFrame:
     """Reduce a dimension to one row per key, choosing the greatest (or least) non-NULL value."""
     agg = F.max if pick == "max" else F.min
