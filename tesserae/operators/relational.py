@@ -81,14 +81,16 @@ def lookup(
     """Attach ``dim.value`` to every fact row by key, with a default; never multiplies fact rows.
 
     Repeated keys in ``dim`` are resolved to the greatest non-NULL value. The fact keeps its columns
-    and order of columns, with ``value`` appended.
+    and order of columns, with ``value`` appended. The reduced dimension is broadcast when it has at
+    most ``broadcast_max_rows`` rows, otherwise joined with salted keys (see :func:`join_dimension`).
     """
     dim_key = dim_key or on
-    reduced = one_row_per_key(dim.select(F.col(dim_key).alias("__key"), F.col(value)), "__key", value)
-    if broadcast_max_rows is not None:
-        reduced = sized_broadcast(reduced, broadcast_max_rows)
-    joined = fact.join(reduced, fact[on] == reduced["__key"], "left")
-    out = joined.drop("__key")
+    reduced = one_row_per_key(dim.select(F.col(dim_key).alias(on), F.col(value)), on, value)
+    if broadcast_max_rows is None:
+        out = fact.join(reduced, on, "left")
+    else:
+        out = join_dimension(fact, reduced, on, "left", broadcast_max_rows)
+    out = out.select(*fact.columns, value)
     if default is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
     return out

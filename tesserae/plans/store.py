@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.operators.collections import multi_hot, tag_vocabulary
-from tesserae.operators.relational import sized_broadcast, top_per_group
+from tesserae.operators.relational import join_dimension, sized_broadcast, top_per_group
 
 # The ten user tags the feature table and tag reports flag, matched exactly (case-sensitive).
 COMMON_TAGS = (
@@ -220,13 +220,15 @@ def recommendation_features(
     """One wide row per review whose game, user and metadata are all known: review, game and user columns,
     the game description and a 0/1 flag per tag (NULL flags when the game's tag list is NULL).
 
-    With ``how="left"`` every distinct review is kept and unknown sides give NULL columns. The two
-    joins on ``app_id`` are adjacent so they share one partitioning of the reviews; metadata copies
-    are removed first so a review is never multiplied.
+    With ``how="left"`` every distinct review is kept and unknown sides give NULL columns. A few games
+    carry a large share of reviews, so the game and metadata sides are broadcast after a size check or
+    joined with salted keys; users are joined by a shuffle on ``user_id``. Metadata copies are removed
+    first so a review is never multiplied.
     """
     meta = multi_hot(metadata.dropDuplicates(["app_id"]).select("app_id", "description", "tags"), "tags", tags)
     if not keep_tags:
         meta = meta.drop("tags")
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
-    out = facts.join(games.select(*GAME_COLUMNS), "app_id", how).join(meta, "app_id", how)
+    out = join_dimension(facts, games.select(*GAME_COLUMNS), "app_id", how)
+    out = join_dimension(out, meta, "app_id", how)
     return out.join(users, "user_id", how)
