@@ -12,7 +12,7 @@ symbols are combined in each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesserae.functions.values import to_iso_date, year_prefix
@@ -118,6 +118,18 @@ TOP_SECTOR_PER_YEAR_SQL = _KNOWN_SECTOR_SUMS_SQL + "SELECT year, sector, volume
 TOP_SECTORS_PER_YEAR_K_SQL = _KNOWN_SECTOR_SUMS_SQL + "SELECT year, rank::INT AS rank, sector, volume FROM r WHERE rank <= 3"
 
 
+def sector_share_per_year(trades: DataFrame, companies: DataFrame, exclude: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
+    """Per year and known sector: traded volume and its share of the year's known-sector volume."""
+    sums = _known_sector_volume(trades, companies, exclude)
+    year_total = F.sum("volume").over(Window.partitionBy("year"))
+    return sums.select("year", "sector", "volume", (F.col("volume") / year_total).alias("share"))
+
+
+SECTOR_SHARE_PER_YEAR_SQL = _KNOWN_SECTOR_SUMS_SQL + """
+SELECT year, sector, volume, volume / sum(volume) OVER (PARTITION BY year) AS share FROM r
+"""
+
+
 def unmatched_trade_symbols(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Trade symbols missing from the company list, with their row count and 64-bit volume sum.
 

@@ -93,6 +93,24 @@ FROM f WHERE ms IS NOT NULL GROUP BY 1, 2
 """
 
 
+def post_language_counts(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Per language field: posts with a valid time and distinct user handles posting in it.
+
+    Posts are counted per (language, user) first, so the distinct-user count needs no second pass.
+    """
+    posts = split_post_lines(lines, line).where(F.col("posted_ms").isNotNull() & (F.col("n_fields") >= 3))
+    per_user = posts.groupBy("lang", "user").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("lang").agg(F.sum("n").alias("n_posts"), F.count("user").alias("n_users"))
+
+
+POST_LANGUAGE_COUNTS_SQL = """
+WITH p AS (SELECT string_split(line, ';') AS parts FROM post_lines),
+f AS (SELECT parts, CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN try_cast(parts[1] AS BIGINT) END AS ms FROM p)
+SELECT parts[3] AS lang, count(*) AS n_posts, count(DISTINCT parts[2]) AS n_users
+FROM f WHERE ms IS NOT NULL AND len(parts) >= 3 GROUP BY 1
+"""
+
+
 def parse_post_lines(lines: DataFrame, line: str = "line") -> Checked:
     """Typed posts from valid lines; the rest go to the quarantine as ``line, reason``."""
     split = split_post_lines(lines, line)

@@ -71,6 +71,10 @@ def post_length_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return posts.post_length_by_hour(read_table(spark, folder, "post_lines"))
 
 
+def post_language_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return posts.post_language_counts(read_table(spark, folder, "post_lines"))
+
+
 def day_hour_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.day_hour_post_counts(read_table(spark, folder, "post_lines"))
 
@@ -178,6 +182,10 @@ def parse_trade_records(spark: SparkSession, folder: str) -> DataFrame:
     return market.parse_trade_records(read_table(spark, folder, "trades")).valid
 
 
+def sector_share_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return market.sector_share_per_year(*_market(spark, folder))
+
+
 def approx_median_volume_per_sector_year(spark: SparkSession, folder: str) -> DataFrame:
     return market.approx_median_volume_per_sector_year(*_market(spark, folder))
 
@@ -221,6 +229,10 @@ def user_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return films.user_rating_summary(read_table(spark, folder, "ratings"))
 
 
+def genre_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return films.genre_rating_histogram(*_films(spark, folder))
+
+
 def approx_rating_quantiles_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return films.approx_rating_quantiles_per_genre(*_films(spark, folder))
 

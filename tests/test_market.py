@@ -109,3 +109,11 @@ def test_lookup_salted_path_matches_broadcast(spark, sf_dir):
     salted = lookup(trades, companies, on="symbol", value="sector", default="Unknown", broadcast_max_rows=0)
     assert salted.count() == trades.count()
     assert_same(salted, sf_dir, market.TRADES_WITH_SECTOR_SQL)
+
+
+def test_sector_share_per_year(spark, any_dir):
+    trades, companies = _inputs(spark, any_dir)
+    result = market.sector_share_per_year(trades, companies)
+    assert_same(result, any_dir, market.SECTOR_SHARE_PER_YEAR_SQL)
+    sums = result.groupBy("year").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in sums)

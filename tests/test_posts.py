@@ -49,3 +49,7 @@ def test_fixture_lines_in_any_time_zone(spark):
     assert posts.mean_post_length(lines).first().avg_length == (5 + 3 + 2 + 0 + 4 + 1) / 6
     empty = spark.createDataFrame([], "line string")
     assert posts.mean_post_length(empty).first().avg_length is None
+
+
+def test_post_language_counts(spark, any_dir):
+    assert_same(posts.post_language_counts(_lines(spark, any_dir)), any_dir, posts.POST_LANGUAGE_COUNTS_SQL)
