@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.plans import books, feed, films, games, market, posts, store, store_models
 from tesserae.sources.files import read_table
-from tesserae.streaming.runners import run_to_completion
+from tesserae.streaming.runners import read_latest_snapshot, run_to_completion
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -85,7 +85,7 @@ def hourly_post_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, f"{run}/out", f"{run}/checkpoint", glob="post_lines.parquet", available_now=True
     )
     run_to_completion(query)
-    return spark.read.parquet(f"{run}/out")
+    return read_latest_snapshot(spark, f"{run}/out")
 
 
 # Feed
@@ -140,7 +140,7 @@ def source_running_totals(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, f"{run}/out", f"{run}/checkpoint", glob="post_stream.parquet", available_now=True
     )
     run_to_completion(query)
-    return spark.read.parquet(f"{run}/out")
+    return read_latest_snapshot(spark, f"{run}/out")
 
 
 # Market

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tesserae import jobs
+from tesserae.streaming.runners import read_latest_snapshot
 
 
 def _write(path: str, text: str) -> str:
@@ -85,4 +86,5 @@ def test_window_stream_from_text_files(spark, tmp_out):
     _write(f"{tmp_out}/feed/part1.txt", "b'1,t,u,web,x,x' b'2,t,u,app,x,x'\nkeepalive\n")
     args = ["--input", f"{tmp_out}/feed", "--format", "text", "--checkpoint", f"{tmp_out}/ckpt", "--once"]
     jobs.main(["source-running-totals", "--out", f"{tmp_out}/totals", *args])
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_out}/totals").collect()) == [("app", 1), ("web", 1)]
+    totals = read_latest_snapshot(spark, f"{tmp_out}/totals")
+    assert sorted(tuple(r) for r in totals.collect()) == [("app", 1), ("web", 1)]
