@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.operators.quality import Checked
 from tesserae.plans import books, feed, films, games, market, posts, store
+from tesserae.settings import builder_with_settings
 from tesserae.sources.fetch import fetch_documents
 from tesserae.sources.files import read_corpus, read_csv, read_delimited, read_json, write_key_value, write_report, write_table
 from tesserae.streaming.runners import run_to_completion
@@ -196,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tesserae {args.job}").getOrCreate()
+    spark = builder_with_settings(SparkSession.builder.appName(f"tesserae {args.job}")).getOrCreate()
     args.run(spark, args)
 
 
