@@ -21,21 +21,6 @@ from pyspark.sql import functions as F
 FETCH_SCHEMA = "url string, doc string, content string, error string"
 
 
-def _base_name(url: str) -> str:
-    return posixpath.basename(urllib.parse.urlparse(url).path)
-
-
-def _fetch_one(url: str, timeout: float, max_bytes: int) -> tuple[str | None, str | None]:
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            body = response.read(max_bytes + 1)
-        if len(body) > max_bytes:
-            return None, f"larger than {max_bytes} bytes"
-        return body.decode("utf-8", errors="replace"), None
-    except Exception as exc:  # every failure becomes an error row
-        return None, f"{type(exc).__name__}: {exc}"
-
-
 def fetch_documents(
     urls: DataFrame,
     url: str = "url",
@@ -53,12 +38,24 @@ def fetch_documents(
     if partitions is not None:
         src = src.repartition(partitions)
 
+    # Everything the executors run is defined here, so it is shipped with the task and needs only the
+    # standard library and pandas on the workers.
+    def fetch_one(url: str) -> tuple[str | None, str | None]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as response:
+                body = response.read(max_bytes + 1)
+            if len(body) > max_bytes:
+                return None, f"larger than {max_bytes} bytes"
+            return body.decode("utf-8", errors="replace"), None
+        except Exception as exc:  # every failure becomes an error row
+            return None, f"{type(exc).__name__}: {exc}"
+
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for u in batch["url"]:
-                content, error = _fetch_one(u, timeout, max_bytes)
-                rows.append((u, _base_name(u), content, error))
+                content, error = fetch_one(u)
+                rows.append((u, posixpath.basename(urllib.parse.urlparse(u).path), content, error))
             yield pd.DataFrame(rows, columns=["url", "doc", "content", "error"])
 
     return src.mapInPandas(download, FETCH_SCHEMA)
