@@ -174,8 +174,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = job("source-window-counts", "final sliding-window counts per client source, appended as text lines",
             lambda s, a: _stream(feed.start_source_window_counts(
-                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format, a.time), a.once))
     stream_args(p)
+    p.add_argument("--time", choices=["arrival", "posted"], default="arrival", help="event time of the windows")
     p.add_argument("--window", default="60 seconds")
     p.add_argument("--slide", default="30 seconds")
     p.add_argument("--delay", default="30 seconds")
