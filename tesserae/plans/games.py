@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.functions.lists import is_list_literal, parse_list_literal
+from tesserae.functions.lists import parse_list_literal
 from tesserae.functions.values import to_count, to_decimal_number, to_month_day_year
 from tesserae.operators.collections import list_items
 from tesserae.operators.quality import Checked
@@ -33,29 +33,33 @@ COUNT_COLUMNS = {
 def parse_game_catalog(catalog: DataFrame) -> Checked:
     """Typed catalogue (one row per input row) and the quarantine of rows with an unreadable list cell.
 
-    The quarantine keeps the raw row plus ``reason`` naming the first unreadable column.
+    Each list cell is parsed once; a cell that is present but gives no list marks the row for the
+    quarantine, which keeps the raw row plus ``reason`` naming the first unreadable column.
     """
-    bad = None
-    for name in LIST_COLUMNS:
-        failed = F.col(name).isNotNull() & ~is_list_literal(F.col(name))
-        bad = F.when(failed, F.lit(f"unreadable {name}")) if bad is None else bad.when(failed, F.lit(f"unreadable {name}"))
-    tagged = catalog.withColumn("__reason", bad)
 
     def col(name: str) -> Column:
         # A catalogue file may lack some of the scraped columns; those read as NULL.
         return F.col(name) if name in catalog.columns else F.lit(None).cast("string")
 
+    parsed = {name: f"__{name}" for name in LIST_COLUMNS}
+    with_lists = catalog.select("*", *[parse_list_literal(col(name)).alias(alias) for name, alias in parsed.items()])
+    reason = None
+    for name, alias in parsed.items():
+        failed = col(name).isNotNull() & F.col(alias).isNull()
+        label = F.lit(f"unreadable {name}")
+        reason = F.when(failed, label) if reason is None else reason.when(failed, label)
+    tagged = with_lists.withColumn("__reason", reason)
     typed = tagged.select(
         col("Title").alias("title"),
         to_month_day_year(col("Release_Date")).alias("release_date"),
-        parse_list_literal(col("Team")).alias("teams"),
-        parse_list_literal(col("Genres")).alias("genres"),
+        F.col(parsed["Team"]).alias("teams"),
+        F.col(parsed["Genres"]).alias("genres"),
         to_decimal_number(col("Rating")).alias("rating"),
         *[to_count(col(src)).alias(dst) for dst, src in COUNT_COLUMNS.items()],
         col("Summary").alias("summary"),
-        parse_list_literal(col("Reviews")).alias("reviews"),
+        F.col(parsed["Reviews"]).alias("reviews"),
     )
-    quarantine = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
+    quarantine = tagged.where(F.col("__reason").isNotNull()).select(*catalog.columns, F.col("__reason").alias("reason"))
     return Checked(typed, quarantine)
 
 
@@ -94,13 +98,17 @@ TOP_TITLE_PER_TEAM_RAW_SQL = _raw_top_title_sql("Team", "team")
 
 def _review_summary(catalog: DataFrame, column: str, key: str, mode: str) -> DataFrame:
     """Means over (review, key) pairs computed from per-row review counts and summed lengths."""
-    reviews = list_items(F.col("Reviews"), mode, trim=False)
-    rating = to_decimal_number(F.col("Rating"))
-    rows = catalog.select(
+    decoded = catalog.select(
         list_items(F.col(column), mode).alias("__keys"),
+        list_items(F.col("Reviews"), mode, trim=False).alias("__reviews"),
+        to_decimal_number(F.col("Rating")).alias("__rating"),
+    )
+    reviews = F.col("__reviews")
+    rows = decoded.select(
+        "__keys",
         F.size(reviews).alias("__n"),
         F.aggregate(reviews, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r)).alias("__len"),
-        rating.alias("__rating"),
+        "__rating",
     ).where(F.col("__n") > 0)
     pairs = rows.select(F.explode("__keys").alias(key), "__n", "__len", "__rating")
     rated_n = F.when(F.col("__rating").isNotNull(), F.col("__n"))
