@@ -337,3 +337,7 @@ def recommendation_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_recommender_factorization(spark: SparkSession, folder: str) -> DataFrame:
     return store_models.game_recommender_factorization(read_table(spark, folder, "recommendations"))
+
+
+def game_recommender_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return store_models.recommender_hit_rate(read_table(spark, folder, "recommendations"))
