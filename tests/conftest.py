@@ -78,7 +78,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -99,4 +99,17 @@ def assert_same(result: DataFrame, folder: str, sql: str) -> None:
     want = rows(duck(folder).execute(sql).fetchall())
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_row(g, w), f"{g} != {w}"
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    """Rows are equal, floats within a relative 1e-9 (sums may add in another order)."""
+    return same_value(a, b)
