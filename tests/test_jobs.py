@@ -88,3 +88,30 @@ def test_window_stream_from_text_files(spark, tmp_out):
     jobs.main(["source-running-totals", "--out", f"{tmp_out}/totals", *args])
     totals = read_latest_snapshot(spark, f"{tmp_out}/totals")
     assert sorted(tuple(r) for r in totals.collect()) == [("app", 1), ("web", 1)]
+
+
+def test_window_counts_stream_job_matches_batch(spark, sf_dir, tmp_out):
+    from tesserae.plans import feed
+    from tests.conftest import rows, table
+
+    jobs.main([
+        "source-window-counts", "--input", sf_dir, "--glob", "post_stream.parquet", "--out", f"{tmp_out}/w",
+        "--checkpoint", f"{tmp_out}/ckpt", "--once",
+    ])
+    got = feed.read_window_count_lines(spark, f"{tmp_out}/w")
+    want = feed.final_source_window_counts(table(spark, sf_dir, "post_stream"))
+    assert rows(got.collect()) == rows(want.collect())
+
+
+def test_hourly_counts_stream_job_on_text_files(spark, tmp_out):
+    from tesserae.plans import posts
+
+    # Made-up post export lines arriving as two text files.
+    _write(f"{tmp_out}/in/a.txt", "1704067200000;x;x;hello\nbad;x;x;y\n")
+    _write(f"{tmp_out}/in/b.txt", "1704114000000;x;x;ab\n1704067200001;u;v;w\n")
+    args = ["hourly-post-counts-stream", "--input", f"{tmp_out}/in", "--format", "text", "--out", f"{tmp_out}/h",
+            "--checkpoint", f"{tmp_out}/ckpt", "--once"]
+    jobs.main(args)
+    got = sorted(tuple(r) for r in read_latest_snapshot(spark, f"{tmp_out}/h").collect())
+    want = sorted(tuple(r) for r in posts.hourly_post_counts(spark.read.text(f"{tmp_out}/in"), "value").collect())
+    assert got == want == [("00", 2), ("13", 1)]
