@@ -8,7 +8,7 @@ All operators are lazy and keep the work inside Spark's optimiser:
   both sides of the shuffle.
 - Lookups first reduce the dimension to one row per key, so a fact row is never multiplied. A
   dimension is broadcast only after its row count has been checked against a bound; otherwise the
-  join is left to adaptive execution, which broadcasts by measured size or splits skewed partitions.
+  join is salted, so a fact key holding a large share of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
 def salted_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", buckets: int = 32) -> DataFrame:
     """Equi-join that spreads every key of ``fact`` over ``buckets`` tasks, for hot keys and large dimensions.
 
-    Each fact row gets a salt from a hash of its own values (stable across task retries) and each
+    Each fact row gets a salt from a hash of all its values (stable across task retries) and each
     dimension row is repeated once per salt, so a key holding a third of the fact rows is split over
-    ``buckets`` partitions instead of landing in one. ``how`` is ``inner`` or ``left``.
+    ``buckets`` partitions instead of landing in one. Any salt meets every copy of its key, so the
+    result does not depend on the salt. Keep the fact's varied columns (ids, times) when calling it:
+    they are what spreads the rows of one key. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
