@@ -171,10 +171,11 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--once", action="store_true", help="process what is there, then stop")
         p.add_argument("--interval", default=None, help="micro-batch interval, e.g. '30 seconds'")
+        p.add_argument("--max-files", type=int, default=None, help="new files per micro-batch")
 
     p = job("source-window-counts", "final sliding-window counts per client source, appended as text lines",
             lambda s, a: _stream(feed.start_source_window_counts(
-                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format, a.time), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format, a.time, a.max_files), a.once))
     stream_args(p)
     p.add_argument("--time", choices=["arrival", "posted"], default="arrival", help="event time of the windows")
     p.add_argument("--window", default="60 seconds")
@@ -182,16 +183,18 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--delay", default="30 seconds")
 
     p = job("stream-record-archive", "append every unpacked feed record once to a Parquet table",
-            lambda s, a: _stream(feed.start_stream_record_archive(s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format), a.once))
+            lambda s, a: _stream(feed.start_stream_record_archive(
+                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a.once))
     stream_args(p)
 
     p = job("source-running-totals", "publish per-source record totals after every batch",
-            lambda s, a: _stream(feed.start_source_running_totals(s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format), a.once))
+            lambda s, a: _stream(feed.start_source_running_totals(
+                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a.once))
     stream_args(p)
 
     p = job("hourly-post-counts-stream", "publish per-hour post counts after every batch of new post files",
             lambda s, a: _stream(posts.start_hourly_post_counts_stream(
-                s, a.input, a.out, a.checkpoint, a.glob, a.format, a.once, a.interval), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.format, a.once, a.interval, a.max_files), a.once))
     stream_args(p)
     return parser
 

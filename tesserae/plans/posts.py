@@ -145,6 +145,7 @@ def start_hourly_post_counts_stream(
     fmt: str = "parquet",
     available_now: bool = False,
     interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream raw post lines from the files of ``folder`` and publish the full per-hour counts to ``output``.
 
@@ -152,6 +153,6 @@ def start_hourly_post_counts_stream(
     checkpoint keeps both the file progress and the counts, so a restart never counts a line twice.
     """
     schema = "line string" if fmt == "parquet" else "value string"
-    lines = read_folder_stream(spark, folder, schema, fmt=fmt, glob=glob)
+    lines = read_folder_stream(spark, folder, schema, fmt=fmt, glob=glob, max_files_per_trigger=max_files)
     column = "line" if fmt == "parquet" else "value"
     return publish_snapshots(hourly_post_counts(lines, column), output, checkpoint, available_now=available_now, interval=interval)
