@@ -11,6 +11,7 @@ Examples::
     python -m tesserae.jobs top-sector-per-year --trades trades.csv --companies companies.tsv --out out/sectors
     python -m tesserae.jobs top-title-per-genre --catalog games.csv --out out/genres --raw
     python -m tesserae.jobs source-window-counts --input feed/ --format text --out out/windows --checkpoint ckpt/
+    python -m tesserae.jobs table-job --name genre_rating_summary --tables /data/tables --out out/genres
 """
 
 from __future__ import annotations
@@ -163,6 +164,20 @@ def build_parser() -> argparse.ArgumentParser:
     for opt in ("--recommendations", "--games", "--users", "--metadata", "--out"):
         p.add_argument(opt, required=True)
 
+    def table_job(s: SparkSession, a: argparse.Namespace) -> None:
+        from tesserae import tables
+
+        run = getattr(tables, a.name.replace("-", "_"), None)
+        if run is None or a.name.startswith("_") or a.name in ("run_folder",):
+            raise SystemExit(f"unknown job {a.name!r}")
+        run(s, a.tables).write.mode("errorifexists").format(a.format).save(a.out)
+
+    p = job("table-job", "run any job of tesserae.tables over a folder of <table>.parquet files and write its result", table_job)
+    p.add_argument("--name", required=True, help="job name, e.g. top_sector_per_year")
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    p.add_argument("--out", required=True)
+    p.add_argument("--format", choices=["parquet", "json", "orc"], default="parquet")
+
     def stream_args(p: argparse.ArgumentParser) -> None:
         p.add_argument("--input", required=True, help="folder receiving new files")
         p.add_argument("--glob", default=None)

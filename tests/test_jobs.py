@@ -115,3 +115,13 @@ def test_hourly_counts_stream_job_on_text_files(spark, tmp_out):
     got = sorted(tuple(r) for r in read_latest_snapshot(spark, f"{tmp_out}/h").collect())
     want = sorted(tuple(r) for r in posts.hourly_post_counts(spark.read.text(f"{tmp_out}/in"), "value").collect())
     assert got == want == [("00", 2), ("13", 1)]
+
+
+def test_table_job(spark, sf_dir, tmp_out):
+    from tesserae import tables
+    from tests.conftest import rows
+
+    jobs.main(["table-job", "--name", "genre_rating_summary", "--tables", sf_dir, "--out", f"{tmp_out}/g"])
+    assert rows(spark.read.parquet(f"{tmp_out}/g").collect()) == rows(tables.genre_rating_summary(spark, sf_dir).collect())
+    with pytest.raises(SystemExit):
+        jobs.main(["table-job", "--name", "no_such_job", "--tables", sf_dir, "--out", f"{tmp_out}/x"])
