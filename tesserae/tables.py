@@ -335,6 +335,10 @@ def recommendation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommendation_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return store_models.classifier_metrics(recommendation_classifier(spark, folder))
+
+
 def game_recommender_factorization(spark: SparkSession, folder: str) -> DataFrame:
     return store_models.game_recommender_factorization(read_table(spark, folder, "recommendations"))
 

@@ -16,7 +16,7 @@ from tests.conftest import rows
 NOT_PLAN_ONLY = {
     "hourly_post_counts_stream", "source_window_counts", "source_window_counts_half_hour",
     "stream_record_archive", "source_running_totals", "recommendation_classifier", "game_recommender_factorization",
-    "game_recommender_hit_rate",
+    "game_recommender_hit_rate", "recommendation_classifier_accuracy",
 }
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(tables, inspect.isfunction)
