@@ -154,8 +154,11 @@ def mean_by(df: DataFrame, keys: str | Sequence[str], values: dict[str, Column])
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
-    """sum(value * weight) / sum(weight) as an aggregate expression; NULL when the weights sum to 0."""
-    return F.try_divide(F.sum(value * weight), F.sum(weight))
+    """sum(value * weight) / sum(weight) over rows with a value, as an aggregate expression.
+
+    A row whose value is NULL is skipped with its weight; the result is NULL when the weights sum to 0.
+    """
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:

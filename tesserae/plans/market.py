@@ -22,11 +22,6 @@ from tesserae.operators.relational import exclude_values, lookup, top_per_group
 UNKNOWN = "Unknown"
 PLACEHOLDERS = ("Unknown", "n/a")
 
-TRADE_COLUMNS = (
-    "exchange", "symbol", "trade_date", "price_open", "price_high", "price_low",
-    "price_close", "volume", "price_adj_close",
-)
-
 
 def company_sectors(companies: DataFrame) -> DataFrame:
     """One row per distinct symbol: the greatest non-NULL sector and the number of listings."""
