@@ -35,21 +35,37 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", buckets: int = 32) -> DataFrame:
-    """Equi-join that spreads every key of ``fact`` over ``buckets`` tasks, for hot keys and large dimensions.
-
-    Each fact row gets a salt from a hash of all its values (stable across task retries) and each
-    dimension row is repeated once per salt, so a key holding a third of the fact rows is split over
-    ``buckets`` partitions instead of landing in one. Any salt meets every copy of its key, so the
-    result does not depend on the salt. Keep the fact's varied columns (ids, times) when calling it:
-    they are what spreads the rows of one key. ``how`` is ``inner`` or ``left``.
+def salted_join(
+    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", buckets: int = 32, hot_share: float = 0.001
+) -> DataFrame:
+    """Equi-join that splits the rows of hot keys over ``buckets`` tasks; other keys join as usual.
+
+    A key is hot when it holds at least ``hot_share`` of the fact rows, so there are at most
+    ``1 / hot_share`` hot keys and their list is broadcast with a proven bound. Fact rows of a hot key
+    get a salt from a hash of all their values (stable across task retries) and the dimension rows of
+    that key are repeated once per salt; every other row keeps salt 0 and is not repeated. Any salt
+    meets every copy of its key, so the result does not depend on the salt. Keep the fact's varied
+    columns (ids, times) when calling it: they are what spreads the rows of one key.
+    ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)).cast("int")
-    salted_fact = fact.withColumn("__salt", salt)
-    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_fact.join(salted_dim, [on, "__salt"], how).drop("__salt")
+    total = fact.select(F.count(F.lit(1))).scalar()
+    hot = (
+        fact.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col(on).isNotNull() & (F.col("__n") >= total * F.lit(hot_share)))
+        .select(on, F.lit(True).alias("__hot"))
+    )
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.join(F.broadcast(hot), on, "left").withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
+    )
+    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salted_dim = dim.join(F.broadcast(hot), on, "left").withColumn(
+        "__salt", F.explode(F.when(F.col("__hot"), all_salts).otherwise(F.array(F.lit(0))))
+    )
+    joined = salted_fact.drop("__hot").join(salted_dim.drop("__hot"), [on, "__salt"], how)
+    return joined.drop("__salt")
 
 
 def join_dimension(
@@ -58,7 +74,7 @@ def join_dimension(
     """Join a fact table to a dimension whose key may repeat (one fact row per matching dimension row).
 
     The dimension is broadcast when its row count is within ``max_rows``; otherwise the join is
-    salted so hot fact keys are split over ``buckets`` tasks.
+    salted so the rows of hot fact keys are split over ``buckets`` tasks (see :func:`salted_join`).
     """
     if dim.limit(max_rows + 1).count() <= max_rows:
         return fact.join(F.broadcast(dim), on, how)

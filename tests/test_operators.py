@@ -81,3 +81,29 @@ def test_shuffle_partitions_for():
     assert shuffle_partitions_for(0) == 1
     assert shuffle_partitions_for(256 * 1024 * 1024) == 1
     assert shuffle_partitions_for(100 * 1024**4) == 409600
+
+
+def test_salted_join_with_a_hot_key(spark):
+    # A key holding a third of the fact rows, NULL keys and a key missing from the dimension.
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 101 == 1, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("row"),
+    )
+    dim = spark.createDataFrame([(7, "hot"), (7, "hot2"), (1, "one")] + [(k, f"d{k}") for k in range(2, 40)], "k long, v string")
+    for how in ("inner", "left"):
+        salted = relational.salted_join(fact, dim, "k", how, buckets=5)
+        plain = fact.join(dim, "k", how)
+        assert rows(salted.select("k", "row", "v").collect()) == rows(plain.select("k", "row", "v").collect())
+
+
+def test_salted_join_plan_has_no_product(spark):
+    import contextlib
+    import io
+
+    fact = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("row"))
+    dim = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        relational.salted_join(fact, dim, "k", "left").explain()
+    plan = buf.getvalue()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
