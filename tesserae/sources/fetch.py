@@ -10,6 +10,8 @@ from there rather than re-running the fetch in every action.
 from __future__ import annotations
 
 import posixpath
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
@@ -27,12 +29,15 @@ def fetch_documents(
     partitions: int | None = None,
     timeout: float = 60.0,
     max_bytes: int = 256 * 1024 * 1024,
+    retries: int = 2,
+    backoff: float = 1.0,
 ) -> DataFrame:
     """One row per non-empty URL with the downloaded text or the error.
 
     ``partitions`` bounds the number of parallel downloads; by default the URL table keeps its own
     partitioning. Each URL is fetched by exactly one task; ``timeout`` bounds each request and
-    ``max_bytes`` each document.
+    ``max_bytes`` each document. Transient failures (network errors, HTTP 5xx and 429) are retried
+    ``retries`` times with exponential ``backoff`` seconds; other failures are reported at once.
     """
     src = urls.select(F.trim(F.col(url)).alias("url")).where(F.col("url").isNotNull() & (F.col("url") != ""))
     if partitions is not None:
@@ -40,15 +45,27 @@ def fetch_documents(
 
     # Everything the executors run is defined here, so it is shipped with the task and needs only the
     # standard library and pandas on the workers.
+    def transient(exc: Exception) -> bool:
+        if isinstance(exc, urllib.error.HTTPError):
+            return exc.code >= 500 or exc.code == 429
+        if isinstance(exc, urllib.error.URLError):
+            return not isinstance(exc.reason, (FileNotFoundError, PermissionError, IsADirectoryError))
+        return isinstance(exc, (TimeoutError, ConnectionError))
+
     def fetch_one(url: str) -> tuple[str | None, str | None]:
-        try:
-            with urllib.request.urlopen(url, timeout=timeout) as response:
-                body = response.read(max_bytes + 1)
-            if len(body) > max_bytes:
-                return None, f"larger than {max_bytes} bytes"
-            return body.decode("utf-8", errors="replace"), None
-        except Exception as exc:  # every failure becomes an error row
-            return None, f"{type(exc).__name__}: {exc}"
+        for attempt in range(retries + 1):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as response:
+                    body = response.read(max_bytes + 1)
+                if len(body) > max_bytes:
+                    return None, f"larger than {max_bytes} bytes"
+                return body.decode("utf-8", errors="replace"), None
+            except Exception as exc:  # every failure becomes an error row
+                if attempt < retries and transient(exc):
+                    time.sleep(backoff * 2**attempt)
+                    continue
+                return None, f"{type(exc).__name__}: {exc}"
+        return None, "no attempt made"
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
