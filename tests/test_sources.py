@@ -60,3 +60,12 @@ def test_fetch_documents_continues_after_failures(spark, tmp_out):
     assert by_doc["missing.txt"].error is not None and by_doc["missing.txt"].content is None
     assert by_doc["not a url"].error is not None
     assert rows(content_lines(fetched).collect()) == [("a.txt", "first line"), ("a.txt", "second line")]
+
+
+def test_catalog_csv_round_trip(spark, odd_dir, tmp_out):
+    src = spark.read.parquet(f"{odd_dir}/game_catalog.parquet")
+    out = os.path.join(tmp_out, "catalog_csv")
+    src.write.option("header", "true").option("quote", '"').option("escape", '"').option("quoteAll", "true").csv(out)
+    back = read_csv(spark, out, multiline=True)
+    assert back.columns == src.columns
+    assert rows(back.collect()) == rows(src.collect())
