@@ -69,3 +69,21 @@ def test_catalog_csv_round_trip(spark, odd_dir, tmp_out):
     back = read_csv(spark, out, multiline=True)
     assert back.columns == src.columns
     assert rows(back.collect()) == rows(src.collect())
+
+
+def test_positional_files_give_the_same_sector_leaders(spark, any_dir, tmp_out):
+    from pyspark.sql import functions as F
+
+    from tesserae.jobs import COMPANY_FIELDS, TRADE_FIELDS
+    from tesserae.plans import market
+
+    trades = spark.read.parquet(f"{any_dir}/trades.parquet")
+    companies = spark.read.parquet(f"{any_dir}/companies.parquet")
+    as_text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in trades.columns]
+    trades.select(F.concat_ws(",", *as_text).alias("value")).write.text(f"{tmp_out}/trades")
+    company_fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("symbol", "name", "industry", "sector")]
+    companies.select(F.concat_ws("\t", *company_fields).alias("value")).write.text(f"{tmp_out}/companies")
+    from_files = market.top_sector_per_year(
+        read_delimited(spark, f"{tmp_out}/trades", ",", TRADE_FIELDS), read_delimited(spark, f"{tmp_out}/companies", "\t", COMPANY_FIELDS)
+    )
+    assert rows(from_files.collect()) == rows(market.top_sector_per_year(trades, companies).collect())
