@@ -65,7 +65,7 @@ SELECT doc, lower(tok) AS word, count(*) AS n FROM t GROUP BY 1, 2
 """
 
 
-def approx_distinct_words_per_book(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_words_per_book(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size of each book (HyperLogLog++, relative standard error ``rsd``)."""
     return tokenize(lines).groupBy("doc").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
 

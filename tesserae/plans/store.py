@@ -192,7 +192,7 @@ PLATFORM_RECOMMENDATION_RATES_SQL = _UNIQUE_SQL + ", j AS (SELECT u.*, g.win, g.
 )
 
 
-def approx_distinct_reviewers_per_game(recs: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_reviewers_per_game(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reviewers per game (HyperLogLog++, relative standard error ``rsd``); copies change nothing."""
     return recs.groupBy("app_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_users"))
 
