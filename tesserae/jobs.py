@@ -37,7 +37,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, multiline=True)
+    # A multi-line CSV file is read by one task; spread its rows before the list parsing.
+    return read_csv(spark, path, multiline=True, partitions=spark.sparkContext.defaultParallelism)
 
 
 def _write_checked(checked: Checked, out: str, quarantine: str) -> None:

@@ -59,11 +59,13 @@ def read_csv(
     types: dict[str, str] | None = None,
     multiline: bool = False,
     infer: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """CSV with a header. Columns are read by header name as text and then cast by name with ``types``.
 
     ``multiline`` accepts quoted fields with commas, doubled quotes and line breaks; such a file cannot
-    be split, so one file is read by one task. ``infer`` asks Spark to infer types (an extra pass).
+    be split, so one file is read by one task, and ``partitions`` then spreads the rows over that many
+    tasks before any parsing work. ``infer`` asks Spark to infer types (an extra pass).
     """
     reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"')
     if multiline:
@@ -73,6 +75,8 @@ def read_csv(
     df = reader.csv(path)
     for name, type_name in (types or {}).items():
         df = df.withColumn(name, F.col(name).try_cast(type_name))
+    if partitions is not None:
+        df = df.repartition(partitions)
     return df
 
 
