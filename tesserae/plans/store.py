@@ -221,9 +221,9 @@ def recommendation_features(
     the game description and a 0/1 flag per tag (NULL flags when the game's tag list is NULL).
 
     With ``how="left"`` every distinct review is kept and unknown sides give NULL columns. A few games
-    carry a large share of reviews, so the game and metadata sides are broadcast after a size check or
-    joined with salted keys; users are joined by a shuffle on ``user_id``. Metadata copies are removed
-    first so a review is never multiplied.
+    and users carry a large share of reviews, so the game, metadata and user sides are each broadcast
+    after a size check or joined with salts on their hot keys. Metadata copies are removed first so a
+    review is never multiplied.
     """
     meta = multi_hot(metadata.dropDuplicates(["app_id"]).select("app_id", "description", "tags"), "tags", tags)
     if not keep_tags:
@@ -231,4 +231,4 @@ def recommendation_features(
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
     out = join_dimension(facts, games.select(*GAME_COLUMNS), "app_id", how)
     out = join_dimension(out, meta, "app_id", how)
-    return out.join(users, "user_id", how)
+    return join_dimension(out, users, "user_id", how)
