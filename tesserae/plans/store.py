@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.operators.collections import multi_hot, tag_vocabulary
-from tesserae.operators.relational import join_dimension, sized_broadcast, top_per_group
+from tesserae.operators.relational import BROADCAST_MAX_ROWS, join_dimension, sized_broadcast, top_per_group
 
 # The ten user tags the feature table and tag reports flag, matched exactly (case-sensitive).
 COMMON_TAGS = (
@@ -216,6 +216,7 @@ def recommendation_features(
     tags: tuple[str, ...] = COMMON_TAGS,
     keep_tags: bool = False,
     how: str = "inner",
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One wide row per review whose game, user and metadata are all known: review, game and user columns,
     the game description and a 0/1 flag per tag (NULL flags when the game's tag list is NULL).
@@ -229,6 +230,6 @@ def recommendation_features(
     if not keep_tags:
         meta = meta.drop("tags")
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
-    out = join_dimension(facts, games.select(*GAME_COLUMNS), "app_id", how)
-    out = join_dimension(out, meta, "app_id", how)
-    return join_dimension(out, users, "user_id", how)
+    out = join_dimension(facts, games.select(*GAME_COLUMNS), "app_id", how, broadcast_max_rows)
+    out = join_dimension(out, meta, "app_id", how, broadcast_max_rows)
+    return join_dimension(out, users, "user_id", how, broadcast_max_rows)
