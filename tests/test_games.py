@@ -191,3 +191,8 @@ def test_escapes_decode(spark):
     got = [r.p for r in df.select(parse_list_literal(F.col("c")).alias("p")).collect()]
     assert got == [["a\xa0b", "it's", "x\U0001f600y", "tab\there"], None, [], None]
     assert got == [parse_list(c[0]) for c in cells]
+
+
+def test_team_review_summary_raw(spark, any_dir):
+    catalog = table(spark, any_dir, "game_catalog")
+    assert_same(games.team_review_summary(catalog, mode="raw"), any_dir, games.TEAM_REVIEW_SUMMARY_RAW_SQL)
