@@ -146,10 +146,14 @@ TEAM_REVIEW_SUMMARY_RAW_SQL = _raw_review_summary_sql("Team", "team")
 
 
 def top_titles_per_genre_k(catalog: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` most-played games of each genre, ranked; identical catalogue rows count once."""
+    """The ``k`` most-played games of each genre, ranked; identical catalogue rows count once.
+
+    A genre listed twice in one row still gives that game one candidate, so a game never takes two ranks.
+    """
     rows = catalog.distinct()
+    genres = F.array_distinct(list_items(F.col("Genres")))
     pairs = rows.select(
-        F.explode(list_items(F.col("Genres"))).alias("genre"), F.col("Title").alias("title"), to_count(F.col("Plays")).alias("plays")
+        F.explode(genres).alias("genre"), F.col("Title").alias("title"), to_count(F.col("Plays")).alias("plays")
     ).where(F.col("plays").isNotNull())
     ranked = top_per_group(pairs, "genre", [F.col("plays").desc(), F.col("title").desc()], k)
     return ranked.select("genre", F.col("rank").cast("int"), "title", "plays")
