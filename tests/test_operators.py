@@ -107,3 +107,22 @@ def test_salted_join_plan_has_no_product(spark):
         relational.salted_join(fact, dim, "k", "left").explain()
     plan = buf.getvalue()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # One key holds a third of the rows.
+        fact = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), F.col("id").alias("row"))
+        dim = spark.range(3000).select(F.col("id").alias("k"), F.lit("v").alias("v"))
+
+        def hot_partitions(joined):
+            return joined.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count()
+
+        assert hot_partitions(fact.join(dim, "k")) == 1
+        assert hot_partitions(relational.salted_join(fact, dim, "k", buckets=8)) > 1
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
