@@ -34,14 +34,14 @@ def fetch_documents(
 ) -> DataFrame:
     """One row per non-empty URL with the downloaded text or the error.
 
-    ``partitions`` bounds the number of parallel downloads; by default the URL table keeps its own
-    partitioning. Each URL is fetched by exactly one task; ``timeout`` bounds each request and
+    ``partitions`` sets the number of parallel download tasks (default: the cluster's default
+    parallelism); URLs are spread over them round-robin, since a manifest read from one small file
+    would otherwise be downloaded by a single task. Each URL is fetched by exactly one task; ``timeout`` bounds each request and
     ``max_bytes`` each document. Transient failures (network errors, HTTP 5xx and 429) are retried
     ``retries`` times with exponential ``backoff`` seconds; other failures are reported at once.
     """
     src = urls.select(F.trim(F.col(url)).alias("url")).where(F.col("url").isNotNull() & (F.col("url") != ""))
-    if partitions is not None:
-        src = src.repartition(partitions)
+    src = src.repartition(partitions or urls.sparkSession.sparkContext.defaultParallelism)
 
     # Everything the executors run is defined here, so it is shipped with the task and needs only the
     # standard library and pandas on the workers.
