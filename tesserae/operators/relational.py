@@ -36,49 +36,52 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
 
 
 def salted_join(
-    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", buckets: int = 32, hot_share: float = 0.001
+    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", task_rows: int | None = None, max_salts: int = 1 << 16
 ) -> DataFrame:
-    """Equi-join that splits the rows of hot keys over ``buckets`` tasks; other keys join as usual.
-
-    A key is hot when it holds at least ``hot_share`` of the fact rows, so there are at most
-    ``1 / hot_share`` hot keys and their list is broadcast with a proven bound. Fact rows of a hot key
-    get a salt from a hash of all their values (stable across task retries) and the dimension rows of
-    that key are repeated once per salt; every other row keeps salt 0 and is not repeated. Any salt
-    meets every copy of its key, so the result does not depend on the salt. Keep the fact's varied
-    columns (ids, times) when calling it: they are what spreads the rows of one key.
-    ``how`` is ``inner`` or ``left``.
+    """Equi-join that splits every key with more fact rows than one task should hold; other keys join as usual.
+
+    ``task_rows`` is the per-task row budget (default: the fact's row count over four times the
+    cluster's default parallelism). A key is hot when it has more rows than that, so there are at
+    most ``rows / task_rows`` hot keys, a proven bound for broadcasting their list. A hot key with
+    ``n`` rows gets ``ceil(n / task_rows)`` salts (at most ``max_salts``): its fact rows take a salt
+    from a hash of all their values (stable across task retries) and its dimension rows are repeated
+    once per salt. Every other row keeps salt 0 and is not repeated. Any salt meets every copy of its
+    key, so the result does not depend on the salt. Keep the fact's varied columns (ids, times) when
+    calling it: they are what spreads the rows of one key. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    total = fact.select(F.count(F.lit(1))).scalar()
-    hot = (
-        fact.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col(on).isNotNull() & (F.col("__n") >= total * F.lit(hot_share)))
-        .select(on, F.lit(True).alias("__hot"))
+    if task_rows is None:
+        total = fact.select(F.count(F.lit(1))).scalar()
+        slots = fact.sparkSession.sparkContext.defaultParallelism * 4
+        budget = F.greatest(F.lit(1), F.ceil(total / F.lit(slots)))
+    else:
+        budget = F.lit(max(1, task_rows))
+    counts = fact.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col(on).isNotNull() & (F.col("__n") > budget)).select(
+        on, F.least(F.ceil(F.col("__n") / budget), F.lit(max_salts)).cast("int").alias("__salts")
     )
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.join(F.broadcast(hot), on, "left").withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
-    )
-    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
-    salted_dim = dim.join(F.broadcast(hot), on, "left").withColumn(
-        "__salt", F.explode(F.when(F.col("__hot"), all_salts).otherwise(F.array(F.lit(0))))
+        "__salt", F.when(F.col("__salts").isNotNull(), F.pmod(row_hash, F.col("__salts")).cast("int")).otherwise(F.lit(0))
     )
-    joined = salted_fact.drop("__hot").join(salted_dim.drop("__hot"), [on, "__salt"], how)
+    salts = F.when(F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(F.broadcast(hot), on, "left").withColumn("__salt", F.explode(salts))
+    joined = salted_fact.drop("__salts").join(salted_dim.drop("__salts"), [on, "__salt"], how)
     return joined.drop("__salt")
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, buckets: int = 32
+    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, task_rows: int | None = None
 ) -> DataFrame:
     """Join a fact table to a dimension whose key may repeat (one fact row per matching dimension row).
 
     The dimension is broadcast when its row count is within ``max_rows``; otherwise the join is
-    salted so the rows of hot fact keys are split over ``buckets`` tasks (see :func:`salted_join`).
+    salted so the rows of hot fact keys are split over as many tasks as they need (see :func:`salted_join`).
     """
     if dim.limit(max_rows + 1).count() <= max_rows:
         return fact.join(F.broadcast(dim), on, how)
-    return salted_join(fact, dim, on, how, buckets)
+    return salted_join(fact, dim, on, how, task_rows)
 
 
 def one_row_per_key(dim: DataFrame, key: str, value: str, pick: str = "max") -> DataFrame:

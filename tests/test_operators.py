@@ -91,7 +91,7 @@ def test_salted_join_with_a_hot_key(spark):
     )
     dim = spark.createDataFrame([(7, "hot"), (7, "hot2"), (1, "one")] + [(k, f"d{k}") for k in range(2, 40)], "k long, v string")
     for how in ("inner", "left"):
-        salted = relational.salted_join(fact, dim, "k", how, buckets=5)
+        salted = relational.salted_join(fact, dim, "k", how, task_rows=100)
         plain = fact.join(dim, "k", how)
         assert rows(salted.select("k", "row", "v").collect()) == rows(plain.select("k", "row", "v").collect())
 
@@ -122,7 +122,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
             return joined.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count()
 
         assert hot_partitions(fact.join(dim, "k")) == 1
-        assert hot_partitions(relational.salted_join(fact, dim, "k", buckets=8)) > 1
+        assert hot_partitions(relational.salted_join(fact, dim, "k", task_rows=100)) > 1
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
