@@ -131,7 +131,7 @@ def stream_record_archive(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, f"{run}/out", f"{run}/checkpoint", glob="post_stream.parquet", available_now=True
     )
     run_to_completion(query)
-    return spark.read.parquet(f"{run}/out")
+    return feed.read_record_archive(spark, f"{run}/out")
 
 
 def source_running_totals(spark: SparkSession, folder: str) -> DataFrame:
