@@ -125,3 +125,14 @@ def test_table_job(spark, sf_dir, tmp_out):
     assert rows(spark.read.parquet(f"{tmp_out}/g").collect()) == rows(tables.genre_rating_summary(spark, sf_dir).collect())
     with pytest.raises(SystemExit):
         jobs.main(["table-job", "--name", "no_such_job", "--tables", sf_dir, "--out", f"{tmp_out}/x"])
+
+
+def test_record_archive_job_on_text_files(spark, tmp_out):
+    from tesserae.plans import feed
+
+    # Made-up feed lines arriving as a text file.
+    _write(f"{tmp_out}/feed/a.txt", "b'7,t,u,web,x,x' b'8,t,u,app,x,x'\nkeepalive\nb'id,t,u,source,x,x'\n")
+    jobs.main(["stream-record-archive", "--input", f"{tmp_out}/feed", "--format", "text", "--out", f"{tmp_out}/archive",
+               "--checkpoint", f"{tmp_out}/ckpt", "--once", "--max-files", "1"])
+    got = sorted((r.id, r.source) for r in feed.read_record_archive(spark, f"{tmp_out}/archive").collect())
+    assert got == [("7", "web"), ("8", "app")]
