@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.llm.storage import saved
@@ -33,6 +33,7 @@ BAND_SAMPLES = 4
 RARE_SHARE = 0.01
 #: Weights are rounded to so many levels, so a shingle carries its level in four bits.
 LEVELS = 16
+FILTER_BITS = 1 << 26
 
 _HASH_BITS = 44
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -179,17 +180,38 @@ def signatures(documents: DataFrame, common: np.ndarray, levels: np.ndarray) ->
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, same long, also long, bands array<long>")
 
 
-def packed_items(documents: DataFrame, common: np.ndarray, levels: np.ndarray) -> DataFrame:
-    """``id, items`` with each document's sorted elements in 32 bits each."""
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Marks the hashed ``doc_id`` of every row in a bitmap of fixed size, 8 MB, at any number of rows."""
+    slot = _filter_slot() + 1  # The bitmap functions number bits from 1.
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(bits):row["part"] * len(bits)] = bits
+    return marks
+
+
+def _filter_slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def packed_items(documents: DataFrame, marks: np.ndarray, common: np.ndarray, levels: np.ndarray) -> DataFrame:
+    """``id, items`` with the sorted elements, in 32 bits each, of every document whose id is marked.
+
+    A few unmarked documents may come along with the same hash. No text is moved between tasks for this.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, "text"):
-            found = shingles(rows.column("text"))
-            items = elements(found, common, levels)
-            short = ((items >> np.uint64(36) << np.uint64(4)) | (items & np.uint64(LEVELS - 1))).astype(np.uint32)
-            values = [np.sort(part).tobytes() for part in np.split(short, found.ends[:-1])]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(values, pa.binary())], names=["id", "items"])
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            wanted = batch.filter(pa.array((marks[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            for rows in text_slices(iter([wanted]), "text"):
+                found = shingles(rows.column("text"))
+                items = elements(found, common, levels)
+                short = ((items >> np.uint64(36) << np.uint64(4)) | (items & np.uint64(LEVELS - 1))).astype(np.uint32)
+                values = [np.sort(part).tobytes() for part in np.split(short, found.ends[:-1])]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(values, pa.binary())], names=["id", "items"])
 
-    return documents.select("doc_id", "text").mapInArrow(pack, "id long, items binary")
+    return documents.select("doc_id", "text", _filter_slot().alias("slot")).mapInArrow(pack, "id long, items binary")
 
 
 def verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
@@ -246,8 +268,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     keys = texts.select("id", F.posexplode("bands").alias("place", "band"))
     shared = keys.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
     keys = saved(keys.join(shared, "band"), "shared-bands")
-    candidates = keys.select(F.col("id").alias("doc_id")).distinct()
-    items = saved(packed_items(documents.join(candidates, "doc_id"), common, levels), "shingles")
+    candidates = keys.select(F.col("id").alias("doc_id"))
+    items = saved(packed_items(documents, id_filter(candidates), common, levels), "shingles")
 
     links, labels = None, None
     # Double bands first: they hold little but true copies, and what they join needs no further comparison.
