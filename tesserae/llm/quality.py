@@ -94,11 +94,11 @@ def tree_paths(description: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def learn_rules(examples: DataFrame, trees: int = 20, depth: int = 3, lasso: float = 0.0005) -> RuleEnsemble:
+def learn_rules(examples: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 0.0005) -> RuleEnsemble:
     """Fit the ensemble to ``label, text``; with one class only, or no rows, the score is a constant."""
     names = list(statistics())
     table = VectorAssembler(inputCols=names, outputCol="features").transform(
-        measure(examples, "label").withColumn("label", F.col("__kept.label").cast("double")).drop("__kept")).coalesce(2).cache()
+        measure(examples, "label").withColumn("label", F.col("__kept.label").cast("double")).drop("__kept")).coalesce(1).cache()
     classes = [row["label"] for row in table.select("label").distinct().collect()]
     if len(classes) < 2:
         return RuleEnsemble({0.0: -10.0, 1.0: 10.0}.get(classes[0] if classes else 1.0, 10.0), {})
@@ -106,7 +106,7 @@ def learn_rules(examples: DataFrame, trees: int = 20, depth: int = 3, lasso: flo
     rules = tree_paths(forest.toDebugString, names)
     applied = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(
         table.select("label", *[rule.column().alias(f"r{i}") for i, rule in enumerate(rules)])).select("label", "features")
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=40, standardization=False).fit(applied)
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=30, standardization=False).fit(applied)
     table.unpersist()
     return RuleEnsemble(float(fitted.intercept), {r: float(w) for r, w in zip(rules, fitted.coefficients) if w})
 

@@ -26,21 +26,18 @@ from tesserae.sources.files import read_table
 
 #: Labelled documents of either class to learn from.
 PER_CLASS = 1500
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 #: A text's words form chains of this many; the last one is shorter.
 CHAIN = 64
 #: Words whose weight a task remembers.
 KNOWN_WORDS = 1_000_000
 
 
-def word_features(word: str) -> list[str]:
-    """A word without its punctuation and case, and its first three to five letters."""
+def word_features(word: str) -> list[int]:
+    """Hashes of a word without its punctuation and case, and of its first three to five letters."""
     bare = re.sub(r"^\W+|\W+$", "", word.lower())
-    return [f"={bare}", *(f"{n}{bare[:n]}" for n in (3, 4, 5) if len(bare) >= n)] if bare else []
-
-
-def _slot(feature: str) -> int:
-    return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % FEATURES
+    names = [f"={bare}", *(f"{n}{bare[:n]}" for n in (3, 4, 5) if len(bare) >= n)] if bare else []
+    return [zlib.crc32(name.encode("utf-8", "surrogatepass")) for name in names]
 
 
 class ToxicityModel(NamedTuple):
@@ -52,7 +49,7 @@ class ToxicityModel(NamedTuple):
     document: np.ndarray
 
     def word_score(self, word: str) -> float:
-        return self.bias + float(sum(self.weights[_slot(f)] for f in word_features(word)))
+        return self.bias + float(sum(self.weights[f % FEATURES] for f in word_features(word)))
 
 
 def chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -117,28 +114,30 @@ def _descend(gradient, size: int, rounds: int, rate: float) -> np.ndarray:
     return at
 
 
-def toxic_features(features: list[list[str]], words: Words, labels: np.ndarray, least: float = 0.015, times: float = 20.0) -> set[str]:
-    """Features that occur almost only in toxic documents.
+def toxic_features(features: np.ndarray, owner: np.ndarray, words: Words, labels: np.ndarray, least: float = 0.015,
+                   times: float = 20.0) -> np.ndarray:
+    """Which of ``features`` occur almost only in toxic documents; ``owner`` is the word that each belongs to.
 
     What counts is after how many different words a feature occurs, so copies of one toxic document are no
     evidence against its other words. That number must be a share of ``least`` of the toxic documents,
     five at least, and ``times`` as high per document as in clean ones.
     """
     size = len(words.vocabulary)
-    text = np.repeat(np.arange(len(labels)), np.diff(words.starts))
+    names, number = np.unique(features, return_inverse=True)
+    first, held = np.searchsorted(owner, np.arange(size)), np.bincount(owner, minlength=size)
+    of_text = np.repeat(labels, np.diff(words.starts))
     before = np.concatenate([[0], words.codes[:-1]]).astype(np.int64)
-    found: tuple[dict[str, set[int]], dict[str, set[int]]] = {}, {}
+    found = []
     for label in (0, 1):
-        pairs = np.unique((before * size + words.codes)[labels[text] == label])
-        for context, word in zip((pairs // size).tolist(), (pairs % size).tolist()):
-            for feature in features[word]:
-                found[label].setdefault(feature, set()).add(context)
+        pairs = np.unique((before * size + words.codes)[of_text == label])
+        word = pairs % size
+        each = held[word]
+        place = np.repeat(first[word] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        met = np.unique(np.repeat(pairs // size, each) * len(names) + number[place])
+        found.append(np.bincount(met % len(names), minlength=len(names)))
     n_toxic, n_clean = labels.sum(), (1 - labels).sum()
-    return {
-        f for f, contexts in found[1].items()
-        if len(contexts) >= max(5, least * n_toxic)
-        and len(contexts) / n_toxic >= times * (len(found[0].get(f, ())) + 0.5) / n_clean
-    }
+    telling = (found[1] >= max(5, least * n_toxic)) & (found[1] / n_toxic >= times * (found[0] + 0.5) / n_clean)
+    return telling[number]
 
 
 def learn_toxicity(texts: list[str], labels: list[int], rounds: int = 30) -> ToxicityModel:
@@ -147,32 +146,32 @@ def learn_toxicity(texts: list[str], labels: list[int], rounds: int = 30) -> Tox
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(FEATURES), -10.0, np.zeros((2, 2)), np.array([10.0 if marks.sum() else -10.0, 0, 0]))
     words = encode_words(pa.array(texts, pa.string()))
-    features = [word_features(w) for w in words.vocabulary]
-    telling = toxic_features(features, words, marks)
-    tagged = np.array([any(f in telling for f in found) for found in features])
+    size = len(words.vocabulary)
+    hashes = [np.array(word_features(w), np.int64) for w in words.vocabulary]
+    owner, features = np.repeat(np.arange(size), [len(h) for h in hashes]), np.concatenate(hashes)
+    del hashes
+    tagged = np.bincount(owner, toxic_features(features, owner, words, marks), size) > 0
     text = np.repeat(np.arange(len(marks)), np.diff(words.starts))
     tags = tagged[words.codes] & (marks[text] == 1)
     places, there = chains(words)
     truth = tags[places] & there
     both = there[:, 1:]
     moved = np.array([[(both & (truth[:, :-1] == a) & (truth[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
-    slots = np.array([_slot(f) for found in features for f in found], np.int64)
-    owner = np.repeat(np.arange(len(features)), [len(found) for found in features])
-    used, local = np.unique(slots, return_inverse=True)
+    used, local = np.unique(features % FEATURES, return_inverse=True)
     at_place = words.codes[places]
 
     def slope(at: np.ndarray) -> np.ndarray:
         weights, bias, transitions = at[:-5], at[-5], at[-4:].reshape(2, 2)
-        by_word = bias + np.bincount(owner, weights[local], len(features))
+        by_word = bias + np.bincount(owner, weights[local], size)
         toxic, moves = marginals(np.where(there, by_word[at_place], 0), there, transitions)
-        wrong = np.bincount(at_place[there], (toxic - truth)[there], len(features))
+        wrong = np.bincount(at_place[there], (toxic - truth)[there], size)
         return np.concatenate([np.bincount(local, wrong[owner], len(used)) + 0.01 * weights, [wrong.sum()], (moves - moved).ravel() + 0.1 * at[-4:]])
 
     fitted = _descend(slope, len(used) + 5, rounds, 0.7)
     weights = np.zeros(FEATURES)
     weights[used] = fitted[:-5]
     model = ToxicityModel(weights, float(fitted[-5]), fitted[-4:].reshape(2, 2), np.zeros(3))
-    by_word = model.bias + np.bincount(owner, fitted[:-5][local], len(features))
+    by_word = model.bias + np.bincount(owner, fitted[:-5][local], size)
     toxic, _ = marginals(np.where(there, by_word[at_place], 0), there, model.transitions)
     _, signals = document_signals(toxic, there, places, words.starts)
 
