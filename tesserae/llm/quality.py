@@ -8,11 +8,12 @@ compiled into a plain column expression, so scoring a corpus runs no model code
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,22 +42,29 @@ def counts(text: Column) -> dict[str, Column]:
     }
 
 
-def statistics() -> dict[str, Column]:
-    """Statistics from the columns of ``counts``, most of them per word.
+def statistics(count: Column) -> dict[str, Column]:
+    """Statistics from a struct of ``counts``, most of them per word.
 
     Word lengths are left out, as they would tell languages apart rather than good texts from bad ones.
     """
-    words = F.col("blanks") + F.col("lines") + 1
-    shares = {name: F.col(name) / words for name in ("bars", "exclamations", "capitals", "digits", "symbol_runs", "repeats", "lines")}
-    totals = {f"all_{name}": F.col(name).cast("double") for name in ("bars", "symbol_runs", "repeats")}
+    words = count["blanks"] + count["lines"] + 1
+    shares = {name: count[name] / words for name in ("bars", "exclamations", "capitals", "digits", "symbol_runs", "repeats", "lines")}
+    totals = {f"all_{name}": count[name].cast("double") for name in ("bars", "symbol_runs", "repeats")}
     return {"words": F.log(words), **shares, **totals}
 
 
-def measure(documents: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` in a struct ``__kept``, and all statistics of the column ``text``; a null text counts as empty."""
-    kept = F.struct(*keep).alias("__kept")
-    counted = documents.select(kept, *[c.alias(n) for n, c in counts(F.coalesce("text", F.lit(""))).items()])
-    return counted.select("__kept", *[c.alias(n) for n, c in statistics().items()])
+def _once(values: dict[str, Column], use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct of ``values``, each computed once however often it is used.
+
+    A filter on the result would otherwise be rewritten to count the text anew for every use.
+    """
+    named = F.struct(*[value.alias(name) for name, value in values.items()])
+    return F.element_at(F.transform(F.array(named), use), 1)
+
+
+def measured(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct of a text's statistics; a null text counts as empty."""
+    return _once(counts(F.coalesce(text, F.lit(""))), lambda count: _once(statistics(count), use))
 
 
 class Rule(NamedTuple):
@@ -64,8 +72,8 @@ class Rule(NamedTuple):
 
     conditions: tuple[tuple[str, str, float], ...]
 
-    def column(self) -> Column:
-        tests = [F.col(name) <= value if sign == "<=" else F.col(name) > value for name, sign, value in self.conditions]
+    def column(self, statistic: Column) -> Column:
+        tests = [statistic[name] <= value if sign == "<=" else statistic[name] > value for name, sign, value in self.conditions]
         return reduce(lambda a, b: a & b, tests).cast("double")
 
 
@@ -75,10 +83,12 @@ class RuleEnsemble(NamedTuple):
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """Probability of label 1 from the statistics' columns."""
-        total = reduce(lambda a, b: a + b, [rule.column() * w for rule, w in self.weights.items()], F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of label 1 for a text."""
+        def total(statistic: Column) -> Column:
+            return reduce(lambda a, b: a + b, [rule.column(statistic) * w for rule, w in self.weights.items()], F.lit(self.intercept))
+
+        return 1 / (1 + F.exp(-measured(text, total)))
 
 
 def tree_paths(description: str, names: list[str]) -> list[Rule]:
@@ -96,16 +106,20 @@ def tree_paths(description: str, names: list[str]) -> list[Rule]:
 
 def learn_rules(examples: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 0.0005) -> RuleEnsemble:
     """Fit the ensemble to ``label, text``; with one class only, or no rows, the score is a constant."""
-    names = list(statistics())
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(
-        measure(examples, "label").withColumn("label", F.col("__kept.label").cast("double")).drop("__kept")).coalesce(1).cache()
+    names = list(statistics(F.col("count")))
+    table = examples.select(
+        F.col("label").cast("double").alias("label"),
+        measured(F.col("text"), lambda s: F.array(*[s[name] for name in names])).alias("values"),
+    ).coalesce(1).cache()
     classes = [row["label"] for row in table.select("label").distinct().collect()]
     if len(classes) < 2:
         return RuleEnsemble({0.0: -10.0, 1.0: 10.0}.get(classes[0] if classes else 1.0, 10.0), {})
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.6", seed=7).fit(table)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.6", seed=7).fit(
+        table.select("label", array_to_vector("values").alias("features")))
     rules = tree_paths(forest.toDebugString, names)
-    applied = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(
-        table.select("label", *[rule.column().alias(f"r{i}") for i, rule in enumerate(rules)])).select("label", "features")
+    named = F.struct(*[F.col("values")[i].alias(name) for i, name in enumerate(names)])
+    applied = table.select("label", named.alias("statistic")).select(
+        "label", array_to_vector(F.array(*[rule.column(F.col("statistic")) for rule in rules])).alias("features"))
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=30, standardization=False).fit(applied)
     table.unpersist()
     return RuleEnsemble(float(fitted.intercept), {r: float(w) for r, w in zip(rules, fitted.coefficients) if w})
@@ -116,8 +130,7 @@ def score_quality(documents: DataFrame, rules: RuleEnsemble, *keep: str) -> Data
 
     A null text counts as empty, and repeated rows are scored once each.
     """
-    kept = keep or ("doc_id",)
-    return measure(documents, *kept).select("__kept.*", rules.score().alias("score"))
+    return documents.select(*(keep or ("doc_id",)), rules.score(F.col("text")).alias("score"))
 
 
 def quality_rules(documents: DataFrame, labels: DataFrame) -> RuleEnsemble:
