@@ -23,7 +23,7 @@ _ITEM = r"""'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+\""""
 
 # A whole cell: brackets around zero or more items separated by commas, an optional trailing comma
 # after at least one item, and white space anywhere between tokens.
-LIST_LITERAL_PATTERN = rf"^\[\s*+(?:(?:{_ITEM})\s*+(?:,\s*+(?:{_ITEM})\s*+)*+(?:,\s*+)?)?\]$"
+LIST_LITERAL_PATTERN = rf"^\[\s*+(?:(?:{_ITEM})\s*+(?:,\s*+(?:{_ITEM})\s*+)*+(?:,\s*+)?)?\]\z"
 
 # Pieces of an item's body: a hex escape, any other escape, or a run of plain characters.
 _ESCAPE_TOKEN = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[\s\S]|[^\\]+"

@@ -24,6 +24,12 @@ def utc_hour_text(epoch_ms: Column) -> Column:
 
 
 def utc_day(epoch_ms: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond instant."""
-    days = ((epoch_ms - F.pmod(epoch_ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
+    """The UTC calendar date of an epoch-millisecond instant, null outside the years 1 to 9999."""
+    held = F.when(in_calendar(epoch_ms), epoch_ms)
+    days = ((held - F.pmod(held, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def in_calendar(epoch_ms: Column) -> Column:
+    """Whether an epoch-millisecond instant lies in the years 1 to 9999, which dates and timestamps can hold."""
+    return epoch_ms.between(-62_135_596_800_000, 253_402_300_799_999)

@@ -46,10 +46,13 @@ def _write_checked(checked: Checked, out: str, quarantine: str) -> None:
     write_table(checked.quarantine, quarantine)
 
 
-def _table(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+TRADE_TYPES = {**{name: "double" for name in ("price_open", "price_high", "price_low", "price_close", "price_adj_close")}, "volume": "bigint"}
+
+
+def _table(spark: SparkSession, path: str, fmt: str, types: dict[str, str]) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return read_csv(spark, path)
+    return read_csv(spark, path, types=types)
 
 
 def _stream(query, once: bool) -> None:
@@ -118,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
 
     p = job("parse-trade-records", "typed trades with real dates and a quarantine of unusable rows",
-            lambda s, a: _write_checked(market.parse_trade_records(_table(s, a.trades, a.format)), a.out, a.quarantine))
+            lambda s, a: _write_checked(market.parse_trade_records(_table(s, a.trades, a.format, TRADE_TYPES)), a.out, a.quarantine))
     p.add_argument("--trades", required=True)
     p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     p.add_argument("--out", required=True)

@@ -6,9 +6,8 @@ All operators are lazy and keep the work inside Spark's optimiser:
   shuffle and a hot key costs one partial row per task, not one row per record.
 - Ranking per group uses ``row_number`` with a ``<= k`` filter, which Spark plans as a group limit on
   both sides of the shuffle.
-- Lookups first reduce the dimension to one row per key, so a fact row is never multiplied. A
-  dimension is broadcast only after its row count has been checked against a bound; otherwise the
-  join is salted, so a fact key holding a large share of the rows is spread over many tasks.
+- Lookups first reduce the dimension to one row per key, so a fact row is never multiplied. Joins carry
+  no hints: Spark broadcasts a side by its measured bytes and splits skewed partitions itself.
 """
 
 from __future__ import annotations
@@ -18,72 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions at most this many rows are broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows, else return it unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so a large dimension is never read in full for it.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def salted_join(
-    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", task_rows: int | None = None, max_salts: int = 1 << 16
-) -> DataFrame:
-    """Equi-join that splits every key with more fact rows than one task should hold; other keys join as usual.
-
-    ``task_rows`` is the per-task row budget (default: the fact's row count over four times the
-    cluster's default parallelism). A key is hot when it has more rows than that, so there are at
-    most ``rows / task_rows`` hot keys, a proven bound for broadcasting their list. A hot key with
-    ``n`` rows gets ``ceil(n / task_rows)`` salts (at most ``max_salts``): its fact rows take a salt
-    from a hash of all their values (stable across task retries) and its dimension rows are repeated
-    once per salt. Every other row keeps salt 0 and is not repeated. Any salt meets every copy of its
-    key, so the result does not depend on the salt. Keep the fact's varied columns (ids, times) when
-    calling it: they are what spreads the rows of one key. ``how`` is ``inner`` or ``left``.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    if task_rows is None:
-        total = fact.select(F.count(F.lit(1))).scalar()
-        slots = fact.sparkSession.sparkContext.defaultParallelism * 4
-        budget = F.greatest(F.lit(1), F.ceil(total / F.lit(slots)))
-    else:
-        budget = F.lit(max(1, task_rows))
-    counts = fact.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col(on).isNotNull() & (F.col("__n") > budget)).select(
-        on, F.least(F.ceil(F.col("__n") / budget), F.lit(max_salts)).cast("int").alias("__salts")
-    )
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.join(F.broadcast(hot), on, "left").withColumn(
-        "__salt", F.when(F.col("__salts").isNotNull(), F.pmod(row_hash, F.col("__salts")).cast("int")).otherwise(F.lit(0))
-    )
-    salts = F.when(F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(F.broadcast(hot), on, "left").withColumn("__salt", F.explode(salts))
-    joined = salted_fact.drop("__salts").join(salted_dim.drop("__salts"), [on, "__salt"], how)
-    return joined.drop("__salt")
-
-
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, task_rows: int | None = None
-) -> DataFrame:
-    """Join a fact table to a dimension whose key may repeat (one fact row per matching dimension row).
-
-    The dimension is broadcast when its row count is within ``max_rows``; otherwise the join is
-    salted so the rows of hot fact keys are split over as many tasks as they need (see :func:`salted_join`).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return salted_join(fact, dim, on, how, task_rows)
-
-
 def one_row_per_key(dim: DataFrame, key: str, value: str, pick: str = "max") -> DataFrame:
     """Reduce a dimension to one row per key, choosing the greatest (or least) non-NULL value."""
     agg = F.max if pick == "max" else F.min
@@ -97,21 +35,15 @@ def lookup(
     value: str,
     default: str | None = None,
     dim_key: str | None = None,
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``dim.value`` to every fact row by key, with a default; never multiplies fact rows.
 
     Repeated keys in ``dim`` are resolved to the greatest non-NULL value. The fact keeps its columns
-    and order of columns, with ``value`` appended. The reduced dimension is broadcast when it has at
-    most ``broadcast_max_rows`` rows, otherwise joined with salted keys (see :func:`join_dimension`).
+    and order of columns, with ``value`` appended.
     """
     dim_key = dim_key or on
     reduced = one_row_per_key(dim.select(F.col(dim_key).alias(on), F.col(value)), on, value)
-    if broadcast_max_rows is None:
-        out = fact.join(reduced, on, "left")
-    else:
-        out = join_dimension(fact, reduced, on, "left", broadcast_max_rows)
-    out = out.select(*fact.columns, value)
+    out = fact.join(reduced, on, "left").select(*fact.columns, value)
     if default is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
     return out

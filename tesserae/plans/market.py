@@ -117,7 +117,7 @@ def sector_share_per_year(trades: DataFrame, companies: DataFrame, exclude: tupl
     """Per year and known sector: traded volume and its share of the year's known-sector volume."""
     sums = _known_sector_volume(trades, companies, exclude)
     year_total = F.sum("volume").over(Window.partitionBy("year"))
-    return sums.select("year", "sector", "volume", (F.col("volume") / year_total).alias("share"))
+    return sums.select("year", "sector", "volume", F.try_divide("volume", year_total).alias("share"))
 
 
 SECTOR_SHARE_PER_YEAR_SQL = _KNOWN_SECTOR_SUMS_SQL + """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tesserae.functions.text import field, fields
-from tesserae.functions.time import utc_day, utc_hour_text
+from tesserae.functions.time import in_calendar, utc_day, utc_hour_text
 from tesserae.functions.values import to_long
 from tesserae.operators.quality import Checked, split_checked
 from tesserae.streaming.runners import publish_snapshots, read_folder_stream
@@ -80,8 +80,8 @@ FROM f WHERE ms IS NOT NULL AND n_fields >= 4 GROUP BY 1
 
 
 def day_hour_post_counts(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Posts per UTC calendar day and hour of day."""
-    posts = split_post_lines(lines, line).where(F.col("posted_ms").isNotNull())
+    """Posts per UTC calendar day and hour of day; times outside the years 1 to 9999 are left out."""
+    posts = split_post_lines(lines, line).where(in_calendar(F.col("posted_ms")))
     ms = F.col("posted_ms")
     return posts.groupBy(utc_day(ms).alias("day"), utc_hour_text(ms).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -116,7 +116,7 @@ def parse_post_lines(lines: DataFrame, line: str = "line") -> Checked:
     split = split_post_lines(lines, line)
     checked = split_checked(
         split,
-        [("bad or missing time", F.col("posted_ms").isNotNull()), ("fewer than 4 fields", F.col("n_fields") >= 4)],
+        [("bad or missing time", F.col("posted_ms").isNotNull() & in_calendar(F.col("posted_ms"))), ("fewer than 4 fields", F.col("n_fields") >= 4)],
     )
     valid = checked.valid.select(
         "posted_ms",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.operators.collections import multi_hot, tag_vocabulary
-from tesserae.operators.relational import BROADCAST_MAX_ROWS, join_dimension, sized_broadcast, top_per_group
+from tesserae.operators.relational import top_per_group
 
 # The ten user tags the feature table and tag reports flag, matched exactly (case-sensitive).
 COMMON_TAGS = (
@@ -52,7 +52,7 @@ SELECT tag, count(DISTINCT app_id) AS n_games FROM t GROUP BY tag
 
 def game_recommendation_summary(recs: DataFrame, games: DataFrame) -> DataFrame:
     """Per reviewed game: title, reviews, positives, positive share, mean hours and helpful votes."""
-    titles = sized_broadcast(games.select("app_id", "title"))
+    titles = games.select("app_id", "title")
     g = per_game_reviews(recs).join(titles, "app_id", "left")
     return g.select(
         "app_id", "title", "n_reviews", "n_positive",
@@ -155,7 +155,7 @@ FROM r LEFT JOIN store_games g ON r.app_id = g.app_id WHERE r.rank <= 5
 
 def platform_recommendation_rates(recs: DataFrame, games: DataFrame) -> DataFrame:
     """For each platform flag of the store (always four rows): reviews of supporting games, positive share, mean hours."""
-    flags = sized_broadcast(games.select("app_id", *PLATFORMS))
+    flags = games.select("app_id", *PLATFORMS)
     g = per_game_reviews(recs).join(flags, "app_id")
     sums = []
     for p in PLATFORMS:
@@ -216,20 +216,16 @@ def recommendation_features(
     tags: tuple[str, ...] = COMMON_TAGS,
     keep_tags: bool = False,
     how: str = "inner",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One wide row per review whose game, user and metadata are all known: review, game and user columns,
     the game description and a 0/1 flag per tag (NULL flags when the game's tag list is NULL).
 
     With ``how="left"`` every distinct review is kept and unknown sides give NULL columns. A few games
-    and users carry a large share of reviews, so the game, metadata and user sides are each broadcast
-    after a size check or joined with salts on their hot keys. Metadata copies are removed first so a
-    review is never multiplied.
+    and users carry a large share of reviews; Spark splits their partitions. Metadata copies are removed
+    first so a review is never multiplied.
     """
     meta = multi_hot(metadata.dropDuplicates(["app_id"]).select("app_id", "description", "tags"), "tags", tags)
     if not keep_tags:
         meta = meta.drop("tags")
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
-    out = join_dimension(facts, games.select(*GAME_COLUMNS), "app_id", how, broadcast_max_rows)
-    out = join_dimension(out, meta, "app_id", how, broadcast_max_rows)
-    return join_dimension(out, users, "user_id", how, broadcast_max_rows)
+    return facts.join(games.select(*GAME_COLUMNS), "app_id", how).join(meta, "app_id", how).join(users, "user_id", how)

@@ -81,5 +81,5 @@ def fetch_documents(
 def content_lines(fetched: DataFrame) -> DataFrame:
     """Split fetched documents into the ``doc, text`` line table of a corpus (successful downloads only)."""
     ok = fetched.where(F.col("error").isNull() & (F.col("content") != ""))
-    body = F.regexp_replace(F.col("content"), r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(F.col("content"), r"(\r\n|\r|\n)\z", "")
     return ok.select("doc", F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias("text"))

@@ -23,12 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_corpus(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Every line of every file under ``path`` as ``doc, text``, ``doc`` being the file's base name.
 
-    Line breaks may be ``\\n``, ``\\r\\n`` or ``\\r``; gzip files (``.gz``) are decompressed on the fly.
+    Line breaks may be ``\\n`` or ``\\r\\n``, and a lone ``\\r`` stays in its line; gzip files (``.gz``) are decompressed on the fly.
     Empty lines are kept as empty strings; empty files give no rows. Base names can collide across
     folders, so ``with_path=True`` adds the full ``path`` as well.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    cols = [F.col("_metadata.file_name").alias("doc"), F.col("value").alias("text")]
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    cols = [F.col("_metadata.file_name").alias("doc"), F.regexp_replace("value", r"\r\z", "").alias("text")]
     if with_path:
         cols.append(F.col("_metadata.file_path").alias("path"))
     return lines.select(*cols)
@@ -97,8 +97,8 @@ def key_value_lines(df: DataFrame, key: str | None, value: str) -> DataFrame:
     def as_json(name: str | None) -> Column:
         if name is None:
             return F.lit("null")
-        c = F.col(name)
-        return F.coalesce(F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1), F.lit("null"))
+        item = F.to_json(F.array(F.col(name)))
+        return F.coalesce(F.substring(item, F.lit(2), F.length(item) - 2), F.lit("null"))
 
     return df.select(F.concat_ws("\t", as_json(key), as_json(value)).alias("value"))
 

@@ -102,14 +102,6 @@ def test_approx_median_volume_rank_error(spark, any_dir):
         assert lo - 0.01 * n - 1 <= n / 2 <= hi + 0.01 * n, (key, m, lo, hi, n)
 
 
-def test_lookup_salted_path_matches_broadcast(spark, sf_dir):
-    from tesserae.operators.relational import lookup
-
-    trades, companies = _inputs(spark, sf_dir)
-    salted = lookup(trades, companies, on="symbol", value="sector", default="Unknown", broadcast_max_rows=0)
-    assert salted.count() == trades.count()
-    assert_same(salted, sf_dir, market.TRADES_WITH_SECTOR_SQL)
-
 
 def test_sector_share_per_year(spark, any_dir):
     trades, companies = _inputs(spark, any_dir)

@@ -83,46 +83,24 @@ def test_shuffle_partitions_for():
     assert shuffle_partitions_for(100 * 1024**4) == 409600
 
 
-def test_salted_join_with_a_hot_key(spark):
-    # A key holding a third of the fact rows, NULL keys and a key missing from the dimension.
-    fact = spark.range(3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 101 == 1, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
-        F.col("id").alias("row"),
-    )
-    dim = spark.createDataFrame([(7, "hot"), (7, "hot2"), (1, "one")] + [(k, f"d{k}") for k in range(2, 40)], "k long, v string")
-    for how in ("inner", "left"):
-        salted = relational.salted_join(fact, dim, "k", how, task_rows=100)
-        plain = fact.join(dim, "k", how)
-        assert rows(salted.select("k", "row", "v").collect()) == rows(plain.select("k", "row", "v").collect())
-
-
-def test_salted_join_plan_has_no_product(spark):
-    import contextlib
-    import io
-
-    fact = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("row"))
-    dim = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        relational.salted_join(fact, dim, "k", "left").explain()
-    plan = buf.getvalue()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-
-
-def test_salted_join_spreads_a_hot_key_over_tasks(spark):
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_skewed_join_is_split_at_run_time(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         # One key holds a third of the rows.
-        fact = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), F.col("id").alias("row"))
-        dim = spark.range(3000).select(F.col("id").alias("k"), F.lit("v").alias("v"))
-
-        def hot_partitions(joined):
-            return joined.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count()
-
-        assert hot_partitions(fact.join(dim, "k")) == 1
-        assert hot_partitions(relational.salted_join(fact, dim, "k", task_rows=100)) > 1
+        row = F.sha2(F.col("id").cast("string"), 256).alias("row")
+        fact = spark.range(0, 60000, 1, 8).select(F.when(F.col("id") % 3 == 0, F.lit("0")).otherwise(F.col("id").cast("string")).alias("k"), row)
+        dim = spark.range(60000).select(F.col("id").cast("string").alias("k"), F.lit("v").alias("v"))
+        joined = relational.lookup(fact, dim, "k", "v")
+        spread = joined.select("k", F.spark_partition_id().alias("p")).groupBy("k").agg(F.count_distinct("p").alias("n"))
+        assert spread.where("k = '0'").first()["n"] > 1
+        assert joined.count() == 60000
     finally:
-        for key, value in saved.items():
-            spark.conf.set(key, value)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -98,15 +98,3 @@ def test_feature_table_flags(spark):
     assert all(out[2][t] == 0 for t in store.COMMON_TAGS)
     assert all(out[3][t] is None for t in store.COMMON_TAGS)
     assert "tags" not in out[1].asDict()
-
-
-def test_feature_table_salted_path_matches(spark, sf_dir):
-    args = [_t(spark, sf_dir, n) for n in ("recommendations", "store_games", "store_users", "game_metadata")]
-    for how in ("inner", "left"):
-        broadcast = store.recommendation_features(*args, how=how)
-        salted = store.recommendation_features(*args, how=how, broadcast_max_rows=0)
-        assert sorted(salted.columns) == sorted(broadcast.columns)
-        cols = sorted(broadcast.columns)
-        from tests.conftest import rows
-
-        assert rows(salted.select(*cols).collect()) == rows(broadcast.select(*cols).collect())
