@@ -109,8 +109,8 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
 
 
 def escape(text: Column) -> Column:
-    """Put a backslash before backslashes and before anything that reads like the template's own marks."""
-    return F.regexp_replace(text, r"(\\|<(?=/turn>)|#(?=## ))", r"\\$1")
+    """Put a backslash before backslashes and into anything that reads like the template's own marks."""
+    return F.regexp_replace(text, r"(\\|(?<=<)/(?=turn>)|#(?=## ))", r"\\$1")
 
 
 def unescape(text: Column) -> Column:

@@ -140,7 +140,7 @@ def toxic_features(features: np.ndarray, owner: np.ndarray, words: Words, labels
     return telling[number]
 
 
-def learn_toxicity(texts: list[str], labels: list[int], rounds: int = 30) -> ToxicityModel:
+def learn_toxicity(texts: list[str], labels: list[int], rounds: int = 60) -> ToxicityModel:
     """Fit the field to labelled documents; without both classes every document gets the one there is."""
     marks = np.array(labels, np.int64)
     if len(set(labels)) < 2:
