@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.operators.quality import Checked
 from tesserae.plans import books, feed, films, games, market, posts, store
-from tesserae.settings import builder_with_settings
+from tesserae.settings import builder_with_settings, size_shuffles
 from tesserae.sources.fetch import fetch_documents
 from tesserae.sources.files import read_corpus, read_csv, read_delimited, read_json, write_key_value, write_report, write_table
 from tesserae.streaming.runners import run_to_completion
 
 TRADE_FIELDS = {0: ("exchange", "string"), 1: ("symbol", "string"), 2: ("trade_date", "string"), 7: ("volume", "bigint")}
+#: Options that name source files or folders.
+INPUTS = ("books", "posts", "trades", "companies", "movies", "ratings", "catalog", "recommendations", "games", "users", "metadata", "tables", "input")
 COMPANY_FIELDS = {0: ("symbol", "string"), 3: ("sector", "string")}
 
 
@@ -221,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = builder_with_settings(SparkSession.builder.appName(f"tesserae {args.job}")).getOrCreate()
+    size_shuffles(spark, [path for name, path in vars(args).items() if name in INPUTS])
     args.run(spark, args)
 
 

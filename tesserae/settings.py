@@ -9,6 +9,8 @@ execution coalesces down, so it is set for the largest shuffle (about 256 MB per
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -40,3 +42,23 @@ def builder_with_settings(builder: SparkSession.Builder, settings: dict[str, str
         if not submitted.contains(key):
             builder = builder.config(key, value)
     return builder
+
+
+def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Total size of the files and folders that ``paths`` name; patterns are allowed."""
+    total = 0
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += sum(files.getContentSummary(found.getPath()).getLength() for found in files.globStatus(place) or [])
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths: Iterable[str], target_bytes: int = TARGET_PARTITION_BYTES) -> None:
+    """Raise the number of shuffle partitions to fit the input, unless the session was given a number.
+
+    A stream keeps the number of its first run, which Spark stores in the stream's checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(max(int(spark.conf.get(key)), shuffle_partitions_for(input_bytes(spark, paths), target_bytes))))

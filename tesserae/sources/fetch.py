@@ -28,7 +28,7 @@ def fetch_documents(
     url: str = "url",
     partitions: int | None = None,
     timeout: float = 60.0,
-    max_bytes: int = 256 * 1024 * 1024,
+    max_bytes: int | None = None,
     retries: int = 2,
     backoff: float = 1.0,
 ) -> DataFrame:
@@ -36,8 +36,8 @@ def fetch_documents(
 
     ``partitions`` sets the number of parallel download tasks (default: the cluster's default
     parallelism); URLs are spread over them round-robin, since a manifest read from one small file
-    would otherwise be downloaded by a single task. Each URL is fetched by exactly one task; ``timeout`` bounds each request and
-    ``max_bytes`` each document. Transient failures (network errors, HTTP 5xx and 429) are retried
+    would otherwise be downloaded by a single task. Each URL is fetched by exactly one task; ``timeout`` bounds each request.
+    Documents come whole, one at a time per task; with ``max_bytes``, larger ones become an error row. Transient failures (network errors, HTTP 5xx and 429) are retried
     ``retries`` times with exponential ``backoff`` seconds; other failures are reported at once.
     """
     src = urls.select(F.trim(F.col(url)).alias("url")).where(F.col("url").isNotNull() & (F.col("url") != ""))
@@ -56,8 +56,8 @@ def fetch_documents(
         for attempt in range(retries + 1):
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as response:
-                    body = response.read(max_bytes + 1)
-                if len(body) > max_bytes:
+                    body = response.read() if max_bytes is None else response.read(max_bytes + 1)
+                if max_bytes is not None and len(body) > max_bytes:
                     return None, f"larger than {max_bytes} bytes"
                 return body.decode("utf-8", errors="replace"), None
             except Exception as exc:  # every failure becomes an error row
@@ -69,11 +69,10 @@ def fetch_documents(
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for u in batch["url"]:
                 content, error = fetch_one(u)
-                rows.append((u, posixpath.basename(urllib.parse.urlparse(u).path), content, error))
-            yield pd.DataFrame(rows, columns=["url", "doc", "content", "error"])
+                doc = posixpath.basename(urllib.parse.urlparse(u).path)
+                yield pd.DataFrame([(u, doc, content, error)], columns=["url", "doc", "content", "error"])
 
     return src.mapInPandas(download, FETCH_SCHEMA)
 

@@ -136,3 +136,40 @@ def test_record_archive_job_on_text_files(spark, tmp_out):
                "--checkpoint", f"{tmp_out}/ckpt", "--once", "--max-files", "1"])
     got = sorted((r.id, r.source) for r in feed.read_record_archive(spark, f"{tmp_out}/archive").collect())
     assert got == [("7", "web"), ("8", "app")]
+
+
+def test_shuffle_partitions_follow_the_input(spark, tmp_out):
+    from tesserae.settings import size_shuffles
+
+    key = "spark.sql.shuffle.partitions"
+    _write(f"{tmp_out}/in/a.txt", "x" * 3000)
+    given = spark.conf.get(key)
+    size_shuffles(spark, [f"{tmp_out}/in"], target_bytes=10)
+    assert spark.conf.get(key) == given
+    other = spark.newSession()
+    other.conf.unset(key)
+    size_shuffles(other, [f"{tmp_out}/in", f"{tmp_out}/i*/*.txt", f"{tmp_out}/none"], target_bytes=10)
+    assert other.conf.get(key) == "600"
+
+
+def test_checked_jobs_keep_rejected_rows_with_their_reason(spark, tmp_out):
+    # Made-up post lines and trades, one of each unusable.
+    _write(f"{tmp_out}/posts.txt", "1704067200000;u;en;hello\nsoon;u;en;hi\n")
+    jobs.main(["parse-post-lines", "--posts", f"{tmp_out}/posts.txt", "--out", f"{tmp_out}/p", "--quarantine", f"{tmp_out}/pq"])
+    _write(f"{tmp_out}/trades.csv", "exchange,symbol,trade_date,price_open,price_high,price_low,price_close,volume,price_adj_close\n"
+           "N,AAA,2020-01-02,1,1,1,1,10,1\nN,AAA,2020-01-03,1,1,1,1,lots,1\n")
+    jobs.main(["parse-trade-records", "--format", "csv", "--trades", f"{tmp_out}/trades.csv", "--out", f"{tmp_out}/t", "--quarantine", f"{tmp_out}/tq"])
+    for valid, rejected in (("p", "pq"), ("t", "tq")):
+        assert spark.read.parquet(f"{tmp_out}/{valid}").count() == 1
+        rows = spark.read.parquet(f"{tmp_out}/{rejected}").collect()
+        assert len(rows) == 1 and rows[0].reason
+
+
+def test_book_jobs_read_and_fetch_whole_books(spark, tmp_out):
+    book = _write(f"{tmp_out}/books/a.txt", "one\n\ntwo\n")  # A made-up book.
+    jobs.main(["load-book-corpus", "--books", f"{tmp_out}/books", "--out", f"{tmp_out}/lines"])
+    assert sorted(r.text for r in spark.read.parquet(f"{tmp_out}/lines").collect()) == ["", "one", "two"]
+    _write(f"{tmp_out}/urls.txt", f"file://{book}\nfile://{book}.missing\n")
+    jobs.main(["fetch-books", "--manifest", f"{tmp_out}/urls.txt", "--out", f"{tmp_out}/fetched"])
+    got = {r.doc: (r.content, r.error is None) for r in spark.read.parquet(f"{tmp_out}/fetched").collect()}
+    assert got == {"a.txt": ("one\n\ntwo\n", True), "a.txt.missing": (None, False)}
