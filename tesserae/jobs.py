@@ -26,7 +26,7 @@ from tesserae.plans import books, feed, films, games, market, posts, store
 from tesserae.settings import builder_with_settings, size_shuffles
 from tesserae.sources.fetch import fetch_documents
 from tesserae.sources.files import read_corpus, read_csv, read_delimited, read_json, write_key_value, write_report, write_table
-from tesserae.streaming.runners import run_to_completion
+from tesserae.streaming.runners import run_for, run_to_completion
 
 TRADE_FIELDS = {0: ("exchange", "string"), 1: ("symbol", "string"), 2: ("trade_date", "string"), 7: ("volume", "bigint")}
 #: Options that name source files or folders.
@@ -57,8 +57,10 @@ def _table(spark: SparkSession, path: str, fmt: str, types: dict[str, str]) -> D
     return read_csv(spark, path, types=types)
 
 
-def _stream(query, once: bool) -> None:
-    if once:
+def _stream(query, args: argparse.Namespace) -> None:
+    if args.time_limit is not None:
+        run_for(query, args.time_limit)
+    elif args.once:
         run_to_completion(query)
     else:
         query.awaitTermination()
@@ -193,10 +195,11 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--once", action="store_true", help="process what is there, then stop")
         p.add_argument("--interval", default=None, help="micro-batch interval, e.g. '30 seconds'")
         p.add_argument("--max-files", type=int, default=None, help="new files per micro-batch")
+        p.add_argument("--time-limit", type=float, default=None, help="stop after so many seconds; the next start goes on from there")
 
     p = job("source-window-counts", "final sliding-window counts per client source, appended as text lines",
             lambda s, a: _stream(feed.start_source_window_counts(
-                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format, a.time, a.max_files), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.window, a.slide, a.delay, a.once, a.interval, a.format, a.time, a.max_files), a))
     stream_args(p)
     p.add_argument("--time", choices=["arrival", "posted"], default="arrival", help="event time of the windows")
     p.add_argument("--window", default="60 seconds")
@@ -205,17 +208,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = job("stream-record-archive", "append every unpacked feed record once to a Parquet table",
             lambda s, a: _stream(feed.start_stream_record_archive(
-                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a))
     stream_args(p)
 
-    p = job("source-running-totals", "publish per-source record totals after every batch",
+    p = job("feed-post-archive", "append every full feed post, text and language included, once to a Parquet table; stops after 25 minutes by default",
+            lambda s, a: _stream(feed.start_post_archive(
+                feed.feed_stream(s, a.input, a.glob, a.format, a.max_files), a.out, a.checkpoint, a.once, a.interval), a))
+    stream_args(p)
+    p.set_defaults(time_limit=25 * 60.0)
+
+    p = job("source-running-totals","publish per-source record totals after every batch",
             lambda s, a: _stream(feed.start_source_running_totals(
-                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.once, a.interval, a.format, a.max_files), a))
     stream_args(p)
 
     p = job("hourly-post-counts-stream", "publish per-hour post counts after every batch of new post files",
             lambda s, a: _stream(posts.start_hourly_post_counts_stream(
-                s, a.input, a.out, a.checkpoint, a.glob, a.format, a.once, a.interval, a.max_files), a.once))
+                s, a.input, a.out, a.checkpoint, a.glob, a.format, a.once, a.interval, a.max_files), a))
     stream_args(p)
     return parser
 

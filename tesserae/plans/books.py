@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.operators.relational import top_k
+from tesserae.operators.relational import top_k, top_per_group
 from tesserae.operators.text import common_to_all, extract_header, inverted_index, tokenize, word_doc_counts
 
 MARKER = "Author:"
@@ -65,9 +65,35 @@ SELECT doc, lower(tok) AS word, count(*) AS n FROM t GROUP BY 1, 2
 """
 
 
-def approx_distinct_words_per_book(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated vocabulary size of each book (HyperLogLog++, relative standard error ``rsd``)."""
-    return tokenize(lines).groupBy("doc").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
+def book_key_terms(lines: DataFrame, min_len: int = 6, k: int = 20) -> DataFrame:
+    """The ``k`` words that set each book apart: frequent in it, and in few other books.
+
+    A word's score is its count in the book times ``ln(books / books with the word)``. Words that every
+    book holds are left out, and with them any shared licence text. Scores equal to six decimals count
+    as ties, which go to the greater word.
+    """
+    counts = word_doc_counts(tokenize(lines, min_len=min_len))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    books = lines.select(F.countDistinct("doc")).scalar()
+    scored = counts.join(spread.where(F.col("n_docs") < books), "word").withColumn("score", F.col("n") * F.log(books / F.col("n_docs")))
+    ranked = top_per_group(scored, "doc", [F.round("score", 6).desc(), F.col("word").desc()], k)
+    return ranked.select("doc", F.col("rank").cast("int"), "word", "n", "n_docs", "score")
+
+
+BOOK_KEY_TERMS_SQL = _TOKENS_SQL + """
+, n AS (SELECT doc, lower(tok) AS word, count(*) AS n FROM t WHERE length(tok) >= 6 GROUP BY ALL),
+d AS (SELECT word, count(*) AS n_docs FROM n GROUP BY word),
+s AS (SELECT doc, word, n, n_docs, n * ln((SELECT count(DISTINCT doc) FROM book_lines) / n_docs) AS score
+      FROM n JOIN d USING (word) WHERE n_docs < (SELECT count(DISTINCT doc) FROM book_lines)),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc ORDER BY round(score, 6) DESC, word DESC) AS rank FROM s)
+SELECT doc, rank::INT AS rank, word, n, n_docs, score FROM r WHERE rank <= 20
+"""
+
+
+def approx_distinct_words_per_book(lines: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated vocabulary size of each book, by a HyperLogLog sketch of ``2 ** precision`` registers."""
+    sketch = F.hll_sketch_agg("word", precision)
+    return tokenize(lines).groupBy("doc").agg(F.hll_sketch_estimate(sketch).alias("n_words"))
 
 
 def author_counts(lines: DataFrame, marker: str = MARKER) -> DataFrame:

@@ -97,25 +97,27 @@ TOP_TITLE_PER_TEAM_RAW_SQL = _raw_top_title_sql("Team", "team")
 
 
 def _review_summary(catalog: DataFrame, column: str, key: str, mode: str) -> DataFrame:
-    """Means over (review, key) pairs computed from per-row review counts and summed lengths."""
-    decoded = catalog.select(
+    """Means over (review, key) pairs computed from per-row review counts and summed lengths.
+
+    Keys without any review are dropped after the aggregate: a filter on the count before it would have
+    Spark decode every review list twice.
+    """
+    none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("length"))
+    rows = catalog.select(
         list_items(F.col(column), mode).alias("__keys"),
-        list_items(F.col("Reviews"), mode, trim=False).alias("__reviews"),
+        F.aggregate(
+            list_items(F.col("Reviews"), mode, trim=False), none,
+            lambda acc, r: F.struct((acc["n"] + 1).alias("n"), (acc["length"] + F.length(r)).alias("length")),
+        ).alias("__reviews"),
         to_decimal_number(F.col("Rating")).alias("__rating"),
     )
-    reviews = F.col("__reviews")
-    rows = decoded.select(
-        "__keys",
-        F.size(reviews).alias("__n"),
-        F.aggregate(reviews, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r)).alias("__len"),
-        "__rating",
-    ).where(F.col("__n") > 0)
-    pairs = rows.select(F.explode("__keys").alias(key), "__n", "__len", "__rating")
-    rated_n = F.when(F.col("__rating").isNotNull(), F.col("__n"))
-    return pairs.groupBy(key).agg(
-        F.try_divide(F.sum(F.col("__rating") * F.col("__n")), F.sum(rated_n)).alias("avg_rating"),
-        (F.sum("__len") / F.sum("__n")).alias("avg_length"),
+    pairs = rows.select(F.explode("__keys").alias(key), "__reviews.n", "__reviews.length", "__rating")
+    rated_n = F.when(F.col("__rating").isNotNull(), F.col("n"))
+    sums = pairs.groupBy(key).agg(
+        F.try_divide(F.sum(F.col("__rating") * F.col("n")), F.sum(rated_n)).alias("avg_rating"),
+        F.sum("length").alias("length"), F.sum("n").alias("n"),
     )
+    return sums.where(F.col("n") > 0).select(key, "avg_rating", (F.col("length") / F.col("n")).alias("avg_length"))
 
 
 def genre_review_summary(catalog: DataFrame, mode: str = "parsed") -> DataFrame:
@@ -145,12 +147,21 @@ GENRE_REVIEW_SUMMARY_RAW_SQL = _raw_review_summary_sql("Genres", "genre")
 TEAM_REVIEW_SUMMARY_RAW_SQL = _raw_review_summary_sql("Team", "team")
 
 
+def distinct_games(catalog: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the catalogue, identical rows once.
+
+    Rows are told apart by a hash of all their columns, so long texts stay out of the shuffle.
+    """
+    row = F.sha2(F.to_json(F.struct(*catalog.columns)), 256)
+    return catalog.select(*columns, row.alias("__row")).dropDuplicates(["__row"]).drop("__row")
+
+
 def top_titles_per_genre_k(catalog: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most-played games of each genre, ranked; identical catalogue rows count once.
 
     A genre listed twice in one row still gives that game one candidate, so a game never takes two ranks.
     """
-    rows = catalog.distinct()
+    rows = distinct_games(catalog, "Title", "Genres", "Plays")
     genres = F.array_distinct(list_items(F.col("Genres")))
     pairs = rows.select(
         F.explode(genres).alias("genre"), F.col("Title").alias("title"), to_count(F.col("Plays")).alias("plays")
@@ -161,6 +172,6 @@ def top_titles_per_genre_k(catalog: DataFrame, k: int = 3) -> DataFrame:
 
 def genre_game_counts(catalog: DataFrame) -> DataFrame:
     """Per genre: distinct catalogue rows listing it and the sum of their plays (NULL when none has plays)."""
-    rows = catalog.distinct()
+    rows = distinct_games(catalog, "Genres", "Plays")
     pairs = rows.select(F.explode(F.array_distinct(list_items(F.col("Genres")))).alias("genre"), to_count(F.col("Plays")).alias("plays"))
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n_games"), F.sum("plays").alias("total_plays"))

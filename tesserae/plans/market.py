@@ -125,6 +125,37 @@ SELECT year, sector, volume, volume / sum(volume) OVER (PARTITION BY year) AS sh
 """
 
 
+def sector_yearly_returns(trades: DataFrame, companies: DataFrame, exclude: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
+    """Per year and known sector: the mean return of its symbols, and their number.
+
+    A symbol's return is its adjusted closing price on the year's last day that it has one for, over that
+    on the first, minus 1. Several prices on one day count as the greatest; a symbol with one day has no return.
+    """
+    priced = trades.select("symbol", F.col("trade_date").alias("year"), to_iso_date(F.col("trade_date")).alias("day"), F.col("price_adj_close").alias("price"))
+    priced = priced.where(F.col("day").isNotNull() & (F.col("price") > 0)).withColumn("year", year_prefix(F.col("year")))
+    ends = priced.groupBy("symbol", "year").agg(
+        F.min(F.struct("day", (-F.col("price")).alias("price"))).alias("first"), F.max(F.struct("day", "price")).alias("last"))
+    returns = ends.where(F.col("first.day") < F.col("last.day")).select(
+        "symbol", "year", (F.col("last.price") / -F.col("first.price") - 1).alias("return"))
+    known = exclude_values(lookup(returns, companies, on="symbol", value="sector", default=UNKNOWN), "sector", exclude)
+    return known.groupBy("year", "sector").agg(F.count(F.lit(1)).alias("n_symbols"), F.avg("return").alias("avg_return"))
+
+
+SECTOR_YEARLY_RETURNS_SQL = """
+WITH dim AS (SELECT symbol, max(sector) AS sector FROM companies GROUP BY symbol),
+d AS (
+  SELECT symbol, trade_date, max(price_adj_close) AS price FROM trades
+  WHERE regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(trade_date, '%Y-%m-%d') IS NOT NULL AND price_adj_close > 0
+  GROUP BY ALL),
+r AS (
+  SELECT symbol, substr(trade_date, 1, 4) AS year, arg_max(price, trade_date) / arg_min(price, trade_date) - 1 AS change
+  FROM d GROUP BY ALL HAVING count(*) > 1)
+SELECT year, sector, count(*) AS n_symbols, avg(change) AS avg_return
+FROM r JOIN dim USING (symbol) WHERE sector NOT IN ('Unknown', 'n/a') GROUP BY year, sector
+"""
+
+
 def unmatched_trade_symbols(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Trade symbols missing from the company list, with their row count and 64-bit volume sum.
 
@@ -149,8 +180,7 @@ def approx_median_volume_per_sector_year(
 ) -> DataFrame:
     """Approximate median daily volume per known sector and year (rank error at most 1/accuracy of n).
 
-    Each trade needs its sector here, so the lookup runs per trade; the dimension is one row per
-    symbol and is broadcast after a size check.
+    Each trade needs its sector here, so the lookup runs per trade; the dimension has one row per symbol.
     """
     rows = trades.select("symbol", year_prefix(F.col("trade_date")).alias("year"), F.col("volume").cast("bigint").alias("volume"))
     rows = rows.where(F.col("year").isNotNull() & F.col("volume").isNotNull())

@@ -2,18 +2,19 @@
 
 Rows repeating a ``review_id`` are copies and count once. A few games carry a large share of the
 reviews, so every job reduces reviews per game (or per user and game) with partial aggregation
-before joining game attributes; the joined sides then have one row per game. Game-side tables are
-broadcast only after a row-count check, otherwise adaptive execution picks the join and splits
-skewed partitions.
+before joining game attributes; the joined sides then have one row per game. Adaptive execution picks
+each join by measured size and splits skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tesserae.functions.values import to_decimal_number
 from tesserae.operators.collections import multi_hot, tag_vocabulary
 from tesserae.operators.relational import top_per_group
+from tesserae.plans.games import distinct_games
 
 # The ten user tags the feature table and tag reports flag, matched exactly (case-sensitive).
 COMMON_TAGS = (
@@ -192,9 +193,69 @@ PLATFORM_RECOMMENDATION_RATES_SQL = _UNIQUE_SQL + ", j AS (SELECT u.*, g.win, g.
 )
 
 
-def approx_distinct_reviewers_per_game(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per game (HyperLogLog++, relative standard error ``rsd``); copies change nothing."""
-    return recs.groupBy("app_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_users"))
+def game_review_history(recs: DataFrame) -> DataFrame:
+    """Per game and month with reviews: the month's reviews and their positive share, and the same over all reviews so far.
+
+    Reviews are counted per month first, so the running totals go over one row per game and month.
+    """
+    month = F.trunc("date", "month").alias("month")
+    months = unique_reviews(recs).groupBy("app_id", month).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.sum(F.col("is_recommended").cast("int")).alias("n_positive"))
+    so_far = Window.partitionBy("app_id").orderBy("month")
+    total = F.sum("n_reviews").over(so_far)
+    return months.select(
+        "app_id", "month", "n_reviews", (F.col("n_positive") / F.col("n_reviews")).alias("positive_share"),
+        total.alias("total_reviews"), (F.sum("n_positive").over(so_far) / total).alias("total_positive_share"),
+    )
+
+
+GAME_REVIEW_HISTORY_SQL = _UNIQUE_SQL + """
+, m AS (SELECT app_id, date_trunc('month', date)::DATE AS month, count(*) AS n, count(*) FILTER (WHERE is_recommended) AS p
+        FROM u GROUP BY ALL)
+SELECT app_id, month, n AS n_reviews, p / n AS positive_share, (sum(n) OVER so_far)::BIGINT AS total_reviews,
+       (sum(p) OVER so_far) / (sum(n) OVER so_far) AS total_positive_share
+FROM m WINDOW so_far AS (PARTITION BY app_id ORDER BY month)
+"""
+
+
+def title_key(title: Column) -> Column:
+    """A title's lower-cased letters and numbers, so that case, spaces and punctuation don't matter."""
+    return F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]", "")
+
+
+def catalog_store_comparison(catalog: DataFrame, games: DataFrame, recs: DataFrame) -> DataFrame:
+    """Mean catalogue rating next to the positive share of store reviews, for titles that both know.
+
+    Titles are matched by their letters and numbers, and games that share them are pooled. Identical
+    catalogue rows and copies of a review count once.
+    """
+    listed = distinct_games(catalog, "Title", "Rating").groupBy(title_key(F.col("Title")).alias("title_key")).agg(
+        F.count(F.lit(1)).alias("n_catalog"), F.avg(to_decimal_number(F.col("Rating"))).alias("catalog_rating"))
+    sold = games.select("app_id", title_key(F.col("title")).alias("title_key")).join(per_game_reviews(recs), "app_id", "left")
+    sold = sold.groupBy("title_key").agg(
+        F.count(F.lit(1)).alias("n_store"), F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("n_reviews"), F.sum("n_positive").alias("n_positive"))
+    return listed.where(F.col("title_key") != "").join(sold, "title_key").select(
+        "title_key", "n_catalog", "catalog_rating", "n_store", "n_reviews",
+        F.try_divide(F.col("n_positive"), F.col("n_reviews")).alias("positive_share"))
+
+
+CATALOG_STORE_COMPARISON_SQL = _UNIQUE_SQL + r"""
+, c AS (
+  SELECT regexp_replace(lower(Title), '[^\p{L}\p{N}]', '', 'g') AS title_key, count(*) AS n_catalog,
+         avg(CASE WHEN regexp_full_match(Rating, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast(Rating AS DOUBLE) END) AS catalog_rating
+  FROM (SELECT DISTINCT * FROM game_catalog) GROUP BY 1),
+g AS (SELECT app_id, regexp_replace(lower(title), '[^\p{L}\p{N}]', '', 'g') AS title_key FROM store_games),
+s AS (
+  SELECT title_key, count(DISTINCT g.app_id) AS n_store, count(u.review_id) AS n_reviews, avg(u.is_recommended::INT) AS positive_share
+  FROM g LEFT JOIN u ON g.app_id = u.app_id GROUP BY title_key)
+SELECT title_key, n_catalog, catalog_rating, n_store, n_reviews, positive_share FROM c JOIN s USING (title_key) WHERE title_key <> ''
+"""
+
+
+def approx_distinct_reviewers_per_game(recs: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct reviewers per game, by a HyperLogLog sketch of ``2 ** precision`` registers; copies change nothing."""
+    sketch = F.hll_sketch_agg("user_id", precision)
+    return recs.groupBy("app_id").agg(F.hll_sketch_estimate(sketch).alias("n_users"))
 
 
 def approx_hours_quantiles_per_game(recs: DataFrame, accuracy: int = 10000) -> DataFrame:

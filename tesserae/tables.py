@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.plans import books, feed, films, games, market, posts, store, store_models
 from tesserae.sources.files import read_table
-from tesserae.streaming.runners import read_latest_snapshot, run_to_completion
+from tesserae.streaming.runners import read_latest_snapshot, run_for, run_to_completion
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -48,6 +48,10 @@ def book_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return books.book_word_counts(read_table(spark, folder, "book_lines"))
 
 
+def book_key_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return books.book_key_terms(read_table(spark, folder, "book_lines"))
+
+
 def approx_distinct_words_per_book(spark: SparkSession, folder: str) -> DataFrame:
     return books.approx_distinct_words_per_book(read_table(spark, folder, "book_lines"))
 
@@ -134,6 +138,13 @@ def stream_record_archive(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_record_archive(spark, f"{run}/out")
 
 
+def feed_post_archive(spark: SparkSession, folder: str, seconds: float = 25 * 60) -> DataFrame:
+    run = run_folder(spark, "feed_post_archive")
+    lines = feed.feed_stream(spark, folder, glob="post_stream.parquet")
+    run_for(feed.start_post_archive(lines, f"{run}/out", f"{run}/checkpoint", available_now=True), seconds)
+    return spark.read.parquet(f"{run}/out")
+
+
 def source_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "source_running_totals")
     query = feed.start_source_running_totals(
@@ -186,6 +197,10 @@ def sector_share_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return market.sector_share_per_year(*_market(spark, folder))
 
 
+def sector_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return market.sector_yearly_returns(*_market(spark, folder))
+
+
 def approx_median_volume_per_sector_year(spark: SparkSession, folder: str) -> DataFrame:
     return market.approx_median_volume_per_sector_year(*_market(spark, folder))
 
@@ -313,6 +328,16 @@ def platform_recommendation_rates(spark: SparkSession, folder: str) -> DataFrame
     return store.platform_recommendation_rates(read_table(spark, folder, "recommendations"), read_table(spark, folder, "store_games"))
 
 
+def game_review_history(spark: SparkSession, folder: str) -> DataFrame:
+    return store.game_review_history(read_table(spark, folder, "recommendations"))
+
+
+def catalog_store_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return store.catalog_store_comparison(
+        read_table(spark, folder, "game_catalog"), read_table(spark, folder, "store_games"), read_table(spark, folder, "recommendations")
+    )
+
+
 def approx_distinct_reviewers_per_game(spark: SparkSession, folder: str) -> DataFrame:
     return store.approx_distinct_reviewers_per_game(read_table(spark, folder, "recommendations"))
 

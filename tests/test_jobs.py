@@ -173,3 +173,51 @@ def test_book_jobs_read_and_fetch_whole_books(spark, tmp_out):
     jobs.main(["fetch-books", "--manifest", f"{tmp_out}/urls.txt", "--out", f"{tmp_out}/fetched"])
     got = {r.doc: (r.content, r.error is None) for r in spark.read.parquet(f"{tmp_out}/fetched").collect()}
     assert got == {"a.txt": ("one\n\ntwo\n", True), "a.txt.missing": (None, False)}
+
+
+def test_catalog_report_jobs(spark, tmp_out):
+    # Made-up catalogue rows; the last one has no reviews.
+    catalog = _write(f"{tmp_out}/games.csv", (
+        "Title,Team,Genres,Plays,Rating,Reviews\n"
+        "Alpha,\"['Acme, Inc.']\",\"['RPG', 'Indie']\",992,4.0,\"['good, fun', 'ok']\"\n"
+        "Beta,\"[\"\"Jo's Lab\"\"]\",['RPG'],17K,1.0,['bad']\n"
+        "Gamma,,['Puzzle'],5,3.0,[]\n"
+    ))
+    jobs.main(["genre-review-summary", "--catalog", catalog, "--out", f"{tmp_out}/reviews"])
+    assert _out_lines(spark, f"{tmp_out}/reviews") == ["Indie, 4.0, 5.5", "RPG, 3.0, 4.666666666666667"]
+    jobs.main(["top-title-per-team", "--catalog", catalog, "--out", f"{tmp_out}/teams"])
+    assert _out_lines(spark, f"{tmp_out}/teams") == ["Acme, Inc., Alpha", "Jo's Lab, Beta"]
+
+
+def test_recommendation_features_job(spark, tmp_out):
+    # Made-up store files; the second review's game is not in the store.
+    files = {
+        "recommendations": "review_id,app_id,helpful,funny,date,is_recommended,hours,user_id\n1,10,0,0,2020-01-02,true,3.5,7\n2,99,0,0,2020-01-02,true,1.0,7\n",
+        "games": "app_id,title,win,mac,linux,rating,positive_ratio,user_reviews,price_original\n10,Alpha,true,false,false,Mixed,50,12,9.99\n",
+        "users": "user_id,products,reviews\n7,3,2\n",
+        "metadata": '{"app_id": 10, "description": "A game", "tags": ["FPS", "Quiet"]}\n',
+    }
+    options = [part for name, text in files.items() for part in (f"--{name}", _write(f"{tmp_out}/{name}.txt", text))]
+    jobs.main(["recommendation-features", *options, "--out", f"{tmp_out}/features"])
+    row, = spark.read.parquet(f"{tmp_out}/features").collect()
+    assert (row.review_id, row.hours, row.title, row.products, row.description) == (1, 3.5, "Alpha", 3, "A game")
+    assert (row["FPS"], row["Action"]) == (1, 0)
+
+
+def test_feed_post_archive_goes_on_where_it_stopped(spark, tmp_out):
+    args = ["feed-post-archive", "--input", f"{tmp_out}/feed", "--format", "text", "--out", f"{tmp_out}/posts", "--checkpoint", f"{tmp_out}/ckpt", "--once"]
+    # Made-up feed lines; a comma in the text cuts it.
+    _write(f"{tmp_out}/feed/a.txt", "b'7,t,u,web,hello,en' b'8,t,u,app,one, two,en'\nkeepalive\n")
+    jobs.main(args)
+    _write(f"{tmp_out}/feed/b.txt", "b'9,t,u,web'\n")
+    jobs.main([*args, "--time-limit", "120"])
+    got = sorted((row.id, row.text, row.language) for row in spark.read.parquet(f"{tmp_out}/posts").collect())
+    assert got == [("7", "hello", "en"), ("8", "one", " two"), ("9", None, None)]
+
+
+def test_feed_post_archive_holds_every_post(spark, any_dir):
+    from tesserae import tables
+    from tesserae.plans import feed
+    from tests.conftest import assert_same
+
+    assert_same(tables.feed_post_archive(spark, any_dir), any_dir, feed.FEED_POST_ARCHIVE_SQL)

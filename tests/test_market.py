@@ -109,3 +109,7 @@ def test_sector_share_per_year(spark, any_dir):
     assert_same(result, any_dir, market.SECTOR_SHARE_PER_YEAR_SQL)
     sums = result.groupBy("year").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_sector_yearly_returns(spark, any_dir):
+    assert_same(market.sector_yearly_returns(*_inputs(spark, any_dir)), any_dir, market.SECTOR_YEARLY_RETURNS_SQL)

@@ -15,7 +15,7 @@ from tests.conftest import rows
 # Jobs that start a stream or train a model build their plans while running; they are covered elsewhere.
 NOT_PLAN_ONLY = {
     "hourly_post_counts_stream", "source_window_counts", "source_window_counts_half_hour",
-    "stream_record_archive", "source_running_totals", "recommendation_classifier", "game_recommender_factorization",
+    "stream_record_archive", "feed_post_archive", "source_running_totals", "recommendation_classifier", "game_recommender_factorization",
     "game_recommender_hit_rate", "recommendation_classifier_accuracy",
 }
 BATCH_JOBS = sorted(

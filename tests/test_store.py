@@ -98,3 +98,17 @@ def test_feature_table_flags(spark):
     assert all(out[2][t] == 0 for t in store.COMMON_TAGS)
     assert all(out[3][t] is None for t in store.COMMON_TAGS)
     assert "tags" not in out[1].asDict()
+
+
+def test_game_review_history(spark, any_dir):
+    assert_same(store.game_review_history(_t(spark, any_dir, "recommendations")), any_dir, store.GAME_REVIEW_HISTORY_SQL)
+
+
+def test_catalog_store_comparison(spark, any_dir):
+    result = store.catalog_store_comparison(*[_t(spark, any_dir, name) for name in ("game_catalog", "store_games", "recommendations")])
+    assert_same(result, any_dir, store.CATALOG_STORE_COMPARISON_SQL)
+
+
+def test_titles_match_by_letters_and_numbers(spark):
+    titles = spark.createDataFrame([("Räuber: Teil 2!",), ("RÄUBER teil-2",), ("...",)], "title string")
+    assert [row[0] for row in titles.select(store.title_key(F.col("title"))).collect()] == ["räuberteil2", "räuberteil2", ""]
