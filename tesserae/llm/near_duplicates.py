@@ -5,8 +5,9 @@ frequency, so passages that many documents share count for little. Improved cons
 draws samples from each document such that two documents draw the same one with a probability equal to
 their weighted similarity. Samples are joined to bands; documents that share a band are compared exactly.
 
-Within a band each class of documents found so far is compared with one pivot only, never all pairs, so a
-group of thousands of copies costs as many comparisons as it has documents.
+Within a band each class of documents found so far is first compared with one pivot, so a group of
+thousands of copies costs as many comparisons as it has documents. Documents that still share a band with
+another class are then joined by their rarest shingles, which finds every similar pair left among them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ RARE_SHARE = 0.01
 #: Weights are rounded to so many levels, so a shingle carries its level in four bits.
 LEVELS = 16
 FILTER_BITS = 1 << 26
+#: Shingles of unsettled documents whose frequency is known when the rarest are chosen.
+RANKED_SHINGLES = 1_000_000
 
 _HASH_BITS = 44
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -278,6 +281,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         found = verified(pairs, items, similarity)
         links = saved(found if links is None else links.unionByName(found), "similar-pairs")
         labels = connected(links)
+    pairs = saved(_remaining_pairs(keys.where(F.col("place") < BANDS), labels, items, similarity), "pairs")
+    labels = connected(saved(links.unionByName(verified(pairs, items, similarity)), "similar-pairs"))
     classes = texts.select("id", "same", "also").join(labels, "id", "left").select("same", "also", F.coalesce("label", "id").alias("class_id"))
     return signed.select("doc_id", "same", "also").join(classes, ["same", "also"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -295,6 +300,73 @@ def _pairs_with_pivot(keys: DataFrame, labels: DataFrame | None, pivot) -> DataF
     return pairs.select(F.least("id", "pivot").alias("one"), F.greatest("id", "pivot").alias("other")).distinct()
 
 
+def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes that may be similar, as distinct ``one, other``, among documents that share a band.
+
+    In any common order of shingles, two similar documents share one of those that come first: the lighter
+    document among its first ones up to a weight of (1 - s) / (1 + s), the other up to 1 - s. With the
+    rarest first, documents that have only a long template in common don't meet.
+    """
+    named = keys.join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
+    # Two documents alone in a band have been compared already.
+    mixed = named.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    unsettled = named.join(mixed.where("n > 2 and low < high").select("band"), "band").select("id", "label").distinct()
+    unsettled = saved(items.join(unsettled, "id"), "unsettled")
+    ranked, ranks = _frequent_items(unsettled)
+    weights = level_weights()
+
+    def first_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, sizes, leading, totals = [], [], [], []
+            for value in batch.column("items"):
+                own = np.frombuffer(value.as_buffer(), np.uint32)
+                rank = np.zeros(len(own), np.int64)
+                if len(ranked):
+                    at = np.minimum(np.searchsorted(ranked, own), len(ranked) - 1)
+                    rank = np.where(ranked[at] == own, ranks[at], 0)
+                own = own[np.lexsort((own, rank))]
+                after = np.cumsum(weights[own & np.uint32(LEVELS - 1)][::-1])[::-1]
+                # The weight from an item on, itself included; the first item is always among those chosen.
+                total = after[0] if len(own) else 0.0
+                size = np.count_nonzero(after >= similarity * total - 1e-6)
+                chosen.append(own[:size])
+                sizes.append(size)
+                leading.append(np.arange(size) < np.count_nonzero(after >= 2 * similarity / (1 + similarity) * total - 1e-6))
+                totals.append(total)
+            if sum(sizes):
+                row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(chosen).astype(np.int64)), batch.column("id").take(row), batch.column("label").take(row),
+                     pa.array(np.array(totals)).take(row), pa.array(np.concatenate(leading))], names=["item", "id", "label", "weight", "leads"])
+
+    found = unsettled.select("id", "label", "items").mapInArrow(first_items, "item long, id long, label long, weight double, leads boolean")
+    # Members of a class go together, so that a large one isn't paired with itself one by one.
+    part = F.pmod(F.xxhash64("id"), F.lit(1 + unsettled.count() // 1000))
+    found = saved(found.groupBy("item", "label", part.alias("part")).agg(
+        F.collect_list(F.struct("id", "weight", "leads")).alias("members")), "first-shingles")
+    several = found.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("item")
+    found = found.join(several, "item")
+    lighter = found.select("item", F.col("label").alias("class"), F.filter("members", lambda m: m["leads"]).alias("leaders")).where("size(leaders) > 0")
+    met = lighter.join(found, "item").where("class != label").select(F.explode("leaders").alias("light"), "members")
+    fits = F.filter("members", lambda m: (m["weight"] >= F.col("light.weight") - 1e-6) & (F.col("light.weight") >= similarity * m["weight"] - 1e-6))
+    pairs = met.select(F.col("light.id").alias("id"), F.explode(fits).alias("heavy")).select("id", F.col("heavy.id").alias("with"))
+    return pairs.select(F.least("id", "with").alias("one"), F.greatest("id", "with").alias("other")).distinct()
+
+
+def _frequent_items(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent elements of ``items``, sorted, and in how many documents each is; rare ones may be missing."""
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column("items")]
+            names, number = np.unique(np.concatenate(own or [np.zeros(0, np.uint32)]), return_counts=True)
+            often = number > 2
+            yield pa.RecordBatch.from_arrays([pa.array(names[often].astype(np.int64)), pa.array(number[often])], names=["item", "n"])
+
+    counted = documents.select("items").mapInArrow(report, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    rows = counted.orderBy(F.desc("n"), "item").limit(RANKED_SHINGLES).toPandas().sort_values("item")
+    return rows["item"].to_numpy().astype(np.uint32), rows["n"].to_numpy().astype(np.int64)
+
+
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))

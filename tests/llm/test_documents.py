@@ -106,6 +106,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: root(i) for i in texts}
 
 
+def test_similar_pages_of_one_template_are_found(spark):
+    template = prose(7000, 490)
+    pages = []
+    for pair in range(60):
+        shared = f"{template} {prose(7100 + pair, 55)}"
+        pages += [f"{shared} {prose(7300 + 2 * pair + i, 55)}" for i in (0, 1)]
+    rows = [*enumerate(pages), *((1000 + i, prose(10000 + i, 8)) for i in range(14000))]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    got = {r["doc_id"]: r["class_id"] for r in classes.where("doc_id < 1000").collect()}
+    assert got == {i: i - i % 2 for i in range(len(pages))}
+
+
 def test_quality_rules_tell_lists_from_prose(spark):
     rows = [(1, prose(i, 60)) for i in range(80)] + [(0, prose(i, 60).replace(" ", " | ")) for i in range(100, 180)]
     examples = spark.createDataFrame(rows, "label int, text string")
