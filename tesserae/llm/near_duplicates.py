@@ -35,6 +35,8 @@ RARE_SHARE = 0.01
 #: Weights are rounded to so many levels, so a shingle carries its level in four bits.
 LEVELS = 16
 FILTER_BITS = 1 << 26
+#: Samples that find near copies among documents read together.
+COPY_SAMPLES = 6
 #: Shingles of unsettled documents whose frequency is known when the rarest are chosen.
 RANKED_SHINGLES = 1_000_000
 
@@ -90,23 +92,54 @@ def shingles(texts: pa.Array) -> Shingles:
     return Shingles(ends, keys & np.uint64((1 << _HASH_BITS) - 1), repetition)
 
 
-def common_shingles(documents: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and document shares of the shingles in at least ``RARE_SHARE`` of all ``count`` documents.
-
-    Each task reports the shingles that are as common among the documents it has just read; rarer ones
-    are left out there, so a share can be too low by ``RARE_SHARE`` at most. The result has no more
-    entries than an average document has shingles, over ``RARE_SHARE``.
+def without_copies(found: Shingles, similarity: float = SIMILARITY) -> np.ndarray:
+    """Marks texts with words such that every other one is a near copy of a marked text, by plain similarity."""
+    starts = np.concatenate([[0], found.ends[:-1]]).astype(np.int64)
+    marked = found.ends > starts
+    if not marked.any():
+        return marked
+    items = found.hashes + found.repetition.astype(np.uint64) * _ODD
+    samples = np.zeros((COPY_SAMPLES, len(starts)), np.uint64)
+    for i in range(COPY_SAMPLES):
+        samples[i, marked] = np.minimum.reduceat(_mixed(items * _STEPS[i % SHINGLE_WORDS] + np.uint64(i)), starts[marked])
+    for i in range(COPY_SAMPLES):
+        # Another order each time, so that other texts become the ones to compare with.
+        texts = np.random.default_rng(i).permutation(np.flatnonzero(marked))
+        _, first, group = np.unique(samples[i, texts] * _ODD + samples[i - 1, texts], return_index=True, return_inverse=True)
+        for text, pivot in zip(texts.tolist(), texts[first[group]].tolist()):
+            if text != pivot:
+                both = np.concatenate([items[starts[text]:found.ends[text]], items[starts[pivot]:found.ends[pivot]]])
+                both.sort()
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                marked[text] = shared < similarity * (len(both) - shared)
+    return marked
+
+
+def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and document shares of the shingles in at least ``RARE_SHARE`` of all documents.
+
+    Near copies count as one document among those that a task reads together, so the text of a large
+    group of copies stays as rare as that of a single document. Each task reports the shingles that are as
+    common among the documents it has just read; rarer ones are left out there, so a share can be too low
+    by ``RARE_SHARE`` at most. The result has no more entries than an average document has shingles, over
+    ``RARE_SHARE``.
     """
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, "text", 8 << 20):
+        for rows in text_slices(batches, "text", 4 << 20):
             found = shingles(rows.column("text"))
-            hashes, documents_with = np.unique(found.hashes[found.repetition == 0], return_counts=True)
-            often = documents_with >= max(2, RARE_SHARE * rows.num_rows)
+            counted = without_copies(found)
+            once = np.repeat(counted, np.diff(found.ends, prepend=0)) & (found.repetition == 0)
+            hashes, documents_with = np.unique(found.hashes[once], return_counts=True)
+            often = documents_with >= max(2, RARE_SHARE * counted.sum())
+            # The number of documents goes under -1, which is no hash.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[often].astype(np.int64)), pa.array(documents_with[often])], names=["shingle", "documents"])
+                [pa.array(np.append(hashes[often].astype(np.int64), -1)), pa.array(np.append(documents_with[often], counted.sum()))],
+                names=["shingle", "documents"])
 
-    totals = documents.select("text").mapInArrow(report, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    rows = totals.where(F.col("documents") >= max(2, RARE_SHARE * count)).orderBy("shingle").toPandas()
+    totals = saved(documents.select("text").mapInArrow(report, "shingle long, documents long").groupBy("shingle").agg(
+        F.sum("documents").alias("documents")), "shingle-counts")
+    count = totals.where("shingle = -1").agg(F.sum("documents")).first()[0] or 0
+    rows = totals.where((F.col("shingle") >= 0) & (F.col("documents") >= max(2, RARE_SHARE * count))).orderBy("shingle").toPandas()
     return rows["shingle"].to_numpy().astype(np.uint64), rows["documents"].to_numpy() / max(1, count)
 
 
@@ -263,7 +296,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     ignored, and rows without ``doc_id`` left out.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
-    common, shares = common_shingles(documents, documents.count())
+    common, shares = common_shingles(documents)
     levels = level(shares)
     signed = saved(signatures(documents, common, levels), "signatures")
     texts = saved(signed.where("same is not null").groupBy("same", "also").agg(

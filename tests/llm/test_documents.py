@@ -118,6 +118,16 @@ def test_similar_pages_of_one_template_are_found(spark):
     assert got == {i: i - i % 2 for i in range(len(pages))}
 
 
+def test_a_large_group_of_near_copies_is_one_class(spark):
+    words, rows = prose(8000, 150).split(), []
+    for i in range(300):
+        copy = list(words)
+        copy[5 + i * 7 % 140] = f"changed{i}"
+        rows += [(i, " ".join(copy)), (1000 + i, prose(8100 + i, 150)), (2000 + i, prose(8500 + i, 150))]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert all(r["class_id"] == (0 if r["doc_id"] < 1000 else r["doc_id"]) for r in classes.collect())
+
+
 def test_quality_rules_tell_lists_from_prose(spark):
     rows = [(1, prose(i, 60)) for i in range(80)] + [(0, prose(i, 60).replace(" ", " | ")) for i in range(100, 180)]
     examples = spark.createDataFrame(rows, "label int, text string")
