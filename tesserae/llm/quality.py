@@ -110,7 +110,9 @@ def learn_rules(examples: DataFrame, trees: int = 12, depth: int = 3, lasso: flo
     table = examples.select(
         F.col("label").cast("double").alias("label"),
         measured(F.col("text"), lambda s: F.array(*[s[name] for name in names])).alias("values"),
-    ).coalesce(1).cache()
+    )
+    # All tasks read the texts and only the numbers meet in one; sorted rows make the same trees on every run.
+    table = table.repartition(1).sortWithinPartitions("label", "values").cache()
     classes = [row["label"] for row in table.select("label").distinct().collect()]
     if len(classes) < 2:
         return RuleEnsemble({0.0: -10.0, 1.0: 10.0}.get(classes[0] if classes else 1.0, 10.0), {})

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -139,6 +140,18 @@ def test_quality_rules_tell_lists_from_prose(spark):
     assert learn_rules(examples.where("false")).weights == {}
 
 
+def test_rows_to_learn_from_are_read_by_many_tasks(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def noted(batches):
+        open(f"{folder}/{TaskContext.get().taskAttemptId()}", "w").close()
+        yield from batches
+
+    examples = spark.createDataFrame([(i % 2, prose(i, 60)) for i in range(80)], "label int, text string").repartition(4)
+    learn_rules(examples.mapInArrow(noted, examples.schema).where("label = 1"))
+    assert len(os.listdir(folder)) >= 4
+
+
 def test_toxic_words_are_found_where_they_are(spark, documents):
     rng = random.Random(1)
     texts, labels = [], []
