@@ -18,6 +18,9 @@ from tesserae.sources.files import read_table
 #: Without given targets a category's share is its observed share to this power, so that small ones gain.
 SMOOTHING = 0.9
 
+#: Share of the mix that may be missing from cells with too few tokens.
+SHORTFALL = 0.01
+
 #: Topics by terms that mark them; the topic with most of them wins, and ``general`` has none.
 TOPICS = {
     "legal": ("icensed", "opyright", "ights reserved", "arranty"),
@@ -78,13 +81,42 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], smoothing: floa
     return cells.select(*DIMENSIONS, "tokens", "weight")
 
 
+def mix_scale(cells: DataFrame, shortfall: float) -> float:
+    """The factor that turns the ``rate`` of cells of ``weight, tokens`` into a probability, cut off at 1.
+
+    It is the largest one, so that most is drawn, at which the cells whose tokens don't reach their weight
+    lack a share of ``shortfall`` of the whole mix at most.
+    """
+    # Cells of nearly the same rate count together, so there are a few thousand rows at any number of cells.
+    level = F.floor(F.log2("rate") * 64)
+    rows = cells.groupBy(level.alias("level")).agg(
+        F.sum("weight").alias("weight"), F.sum("tokens").alias("tokens"), F.max("rate").alias("rate")).orderBy(F.desc("rate")).collect()
+    if not rows:
+        return 1.0
+    allowed, weight, tokens = shortfall * sum(row["weight"] for row in rows), 0.0, 0
+    scale = 1 / rows[0]["rate"]
+    if allowed <= 0:
+        return scale
+    for i, row in enumerate(rows):
+        weight, tokens = weight + row["weight"], tokens + row["tokens"]
+        # With all cells so far drawn whole, they lack weight - tokens / scale.
+        most = tokens / (weight - allowed) if weight > allowed else float("inf")
+        following = 1 / rows[i + 1]["rate"] if i + 1 < len(rows) else 1 / row["rate"]
+        scale = max(scale, min(most, following))
+        if most <= following:
+            break
+    return scale
+
+
 def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None,
-                  smoothing: float = SMOOTHING, seed: int = 17) -> DataFrame:
+                  smoothing: float = SMOOTHING, seed: int = 17, shortfall: float = SHORTFALL) -> DataFrame:
     """Draw documents so that the expected shares of tokens meet the targets for source, language and topic.
 
     Returns the drawn rows with their own columns and a struct ``mixing`` of ``source, lang, topic,
-    tokens`` and ``probability``; an input column of that name is replaced. The largest probability is 1:
-    that keeps as many documents as the targets allow without repeating any. Tokens are counted as
+    tokens`` and ``probability``; an input column of that name is replaced. No document is repeated. Cells
+    too small for their share are drawn whole, as long as no more than ``shortfall`` of the mix is missing
+    for it, so that a tiny category doesn't decide how much is drawn of all others; with a ``shortfall`` of
+    0 every target is met exactly, however little that leaves. Tokens are counted as
     blanks and line breaks plus one. A null source or language is a category of its own, named by an empty text. Documents without
     words carry no tokens and are not drawn. Rows with the same ``doc_id`` are drawn together.
     """
@@ -95,9 +127,9 @@ def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | N
         topic(text).alias("topic"), words.alias("tokens")))
     cells = measured.groupBy(*[F.col(f"mixing.{d}").alias(d) for d in DIMENSIONS]).agg(F.sum("mixing.tokens").alias("tokens"))
     weights = rake(cells, targets or {}, smoothing).withColumn("rate", F.col("weight") / F.col("tokens"))
-    largest = weights.agg(F.max("rate")).first()[0] or 1.0
+    scale = mix_scale(weights, shortfall)
     rates = saved(weights.select(
-        F.struct(*DIMENSIONS).alias("__cell"), (F.col("rate") / largest).alias("__probability")), "mixing-rates")
+        F.struct(*DIMENSIONS).alias("__cell"), F.least(F.lit(1.0), F.col("rate") * scale).alias("__probability")), "mixing-rates")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
     cell = F.struct(*[F.col(f"mixing.{d}").alias(d) for d in DIMENSIONS])
     return (

@@ -193,6 +193,13 @@ def test_mix_meets_its_targets(spark):
     assert abs(tokens["en"] / (tokens["en"] + tokens["de"]) - 0.5) < 0.04
 
 
+def test_a_tiny_source_leaves_the_others_whole(spark):
+    rows = [(i, prose(i % 50, 200), "en", "ab"[i % 2], 0) for i in range(4000)] + [(9999, prose(1, 10), "en", "tiny", 0)]
+    drawn = mix_documents(spark.createDataFrame(rows, EMPTY))
+    kept = {r["source"]: r["count"] for r in drawn.groupBy("source").count().collect()}
+    assert kept["tiny"] == 1 and min(kept["a"], kept["b"]) > 1900
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     for result in (pack_documents(none), near_duplicate_classes(none), assign_shards(none), mix_documents(none)):
