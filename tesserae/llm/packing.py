@@ -1,9 +1,10 @@
 """Packing tokenised documents into training sequences of a fixed length by best-fit decreasing.
 
-Every task tokenises its documents, cuts those that are longer than a sequence, and packs the pieces
+Documents are spread by a hash, so that every task holds the table's mix of lengths however its files are
+laid out. A task tokenises its documents, cuts those that are longer than a sequence, and packs the pieces
 that it holds: longest first, each into the open sequence with the least room that still fits it. A
-segment tree over the remaining capacities finds that sequence in logarithmic time. Packing needs no
-shuffle, and a task holds one group of pieces of bounded size at a time.
+segment tree over the remaining capacities finds that sequence in logarithmic time. A task holds one
+group of pieces of bounded size at a time.
 """
 
 from __future__ import annotations
@@ -180,7 +181,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, size: int
         T.StructField("length", T.LongType()), T.StructField("input_ids", T.BinaryType()),
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
     ])
-    return documents.select("doc_id", "text").mapInArrow(pack, schema)
+    # The text is part of the hash, so rows without an id are spread too.
+    return documents.select("doc_id", "text").repartition("doc_id", F.xxhash64("text")).mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,15 @@ def test_packing_round_trip(documents):
         assert end <= 2048
 
 
+def test_packing_fills_gaps_from_other_files(spark, tmp_path):
+    # One file of long texts and one of short ones; a token of its own for every "a".
+    for name, words in (("long", 1100), ("short", 900)):
+        texts = [(i, "a " * words) for i in range(words, words + 200)]
+        spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    rows = pack_documents(spark.read.parquet(f"{tmp_path}/long", f"{tmp_path}/short")).select("sequence_id", "length").collect()
+    assert len({r["sequence_id"] for r in rows}) < 1.15 * sum(r["length"] for r in rows) / 2048
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 3000)
