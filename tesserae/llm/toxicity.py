@@ -114,29 +114,41 @@ def _descend(gradient, size: int, rounds: int, rate: float) -> np.ndarray:
     return at
 
 
-def toxic_features(features: np.ndarray, owner: np.ndarray, words: Words, labels: np.ndarray, least: float = 0.015,
-                   times: float = 20.0) -> np.ndarray:
+def toxic_features(features: np.ndarray, owner: np.ndarray, words: Words, labels: np.ndarray, least: int = 5,
+                   times: float = 20.0, false_share: float = 0.01) -> np.ndarray:
     """Which of ``features`` occur almost only in toxic documents; ``owner`` is the word that each belongs to.
 
     What counts is after how many different words a feature occurs, so copies of one toxic document are no
-    evidence against its other words. That number must be a share of ``least`` of the toxic documents,
-    five at least, and ``times`` as high per document as in clean ones.
+    evidence against its other words. That number must be ``least`` or more, ``times`` as high per document
+    as in clean ones, and higher than chance explains: of the features found, a share of ``false_share`` is
+    expected to be there by chance (Benjamini and Hochberg's procedure).
     """
     size = len(words.vocabulary)
     names, number = np.unique(features, return_inverse=True)
     first, held = np.searchsorted(owner, np.arange(size)), np.bincount(owner, minlength=size)
     of_text = np.repeat(labels, np.diff(words.starts))
     before = np.concatenate([[0], words.codes[:-1]]).astype(np.int64)
-    found = []
+    found, places = [], []
     for label in (0, 1):
         pairs = np.unique((before * size + words.codes)[of_text == label])
+        places.append(len(pairs))
         word = pairs % size
         each = held[word]
         place = np.repeat(first[word] - (np.cumsum(each) - each), each) + np.arange(each.sum())
         met = np.unique(np.repeat(pairs // size, each) * len(names) + number[place])
         found.append(np.bincount(met % len(names), minlength=len(names)))
     n_toxic, n_clean = labels.sum(), (1 - labels).sum()
-    telling = (found[1] >= max(5, least * n_toxic)) & (found[1] / n_toxic >= times * (found[0] + 0.5) / n_clean)
+    often = np.flatnonzero(found[1] >= least)
+    clean, toxic = found[0][often], found[1][often]
+    # Chernoff's bound on the chance of so many toxic places among all; without clean ones it is exact.
+    by_chance, share = places[1] / sum(places), toxic / (clean + toxic)
+    log_chance = -toxic * np.log(share / by_chance) - clean * np.log(np.maximum(1 - share, 1e-300) / (1 - by_chance))
+    log_chance[share <= by_chance] = 0
+    order = np.sort(log_chance)
+    passed = order[order <= np.log(false_share * np.arange(1, len(order) + 1) / max(1, len(order)))]
+    telling = np.zeros(len(names), bool)
+    if len(passed):
+        telling[often] = (log_chance <= passed[-1]) & (toxic / n_toxic >= times * clean / n_clean)
     return telling[number]
 
 

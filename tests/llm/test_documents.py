@@ -181,6 +181,21 @@ def test_toxic_words_are_found_where_they_are(spark, documents):
     assert learn_toxicity([], []).word_score("any") < 0
 
 
+def test_rare_toxic_words_are_learned():
+    rng = random.Random(2)
+    common = prose(4000, 3000).split()
+    insults = [f"{a}{b}{c}zz" for a in "qvwxy" for b in "qvwxy" for c in "qvwx"]  # invented, each in 1% of the toxic texts
+    texts, labels = [], []
+    for i in range(3000):
+        words = rng.choices(common, k=40)
+        if i % 2:
+            words[rng.randrange(40)] = insults[i // 2 % len(insults)]
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    model = learn_toxicity(texts, labels)
+    assert min(model.word_score(word) for word in insults) > max(model.word_score(word) for word in common)
+
+
 def test_shards_stay_below_the_limit(documents):
     rows = assign_shards(documents, 20_000).collect()
     sizes, members = Counter(), Counter(r["shard"] for r in rows)
