@@ -217,13 +217,16 @@ class PairTrie:
         self.single = mapped(quantised((followers[1] + 1) / total))
         self.total = total
 
-    def learn(self, before: np.ndarray, after: np.ndarray, seen: np.ndarray) -> None:
-        """Store the pairs of word and follower numbers that were seen at all."""
-        keys = before[seen > 0] * self.followers.size + after[seen > 0]
+    def keys(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """One rising number for each pair of a word's and a follower's number; unknown ones count as the first."""
+        return np.maximum(before, 0).astype(np.int64) * self.followers.size + np.maximum(after, 0)
+
+    def learn(self, keys: np.ndarray, seen: np.ndarray) -> None:
+        """Store pairs and how often they were seen; a pair may come several times."""
         order = np.argsort(keys)
-        keys, seen = keys[order], seen[seen > 0][order]
+        keys, seen = keys[order], seen[order]
         starts = _runs(keys)
-        keys, seen = keys[starts], np.add.reduceat(seen, starts) if len(starts) else seen
+        keys, seen = keys[starts], np.add.reduceat(seen, starts, dtype=np.int64) if len(starts) else seen
         word, follower = np.divmod(keys, max(self.followers.size, 1))
         chance = self.share[word] * seen / self.counts[word] + (1 - self.share[word]) * (self.follower_counts[follower] + 1) / self.total
         self.pairs = EliasFano(keys)
@@ -237,8 +240,7 @@ class PairTrie:
         first[known] = self.pointers[before[known]].astype(np.int64)
         last[known] = self.pointers[before[known] + 1].astype(np.int64)
         word = np.repeat(before, runs)
-        keys = (np.maximum(word, 0) * self.followers.size + np.maximum(after, 0)).astype(U64)
-        at = self.pairs.find(keys, np.repeat(first, runs), np.where(after < 0, 0, np.repeat(last, runs)))
+        at = self.pairs.find(self.keys(word, after).astype(U64), np.repeat(first, runs), np.where(after < 0, 0, np.repeat(last, runs)))
         single = np.append(self.single, quantised(np.array([1 / self.total])))[after]
         codes = np.append(self.back_off, 0)[word].astype(np.int64) + single
         codes[at >= 0] = self.codes[at[at >= 0]]
@@ -264,17 +266,19 @@ def _score_cell(total: float):
 
     def task(pairs: pa.Table, words: pa.Table) -> pa.Table:
         trie = PairTrie(side(words, False), side(words, True), total)
-        parts = []
+        parts, learned = [], []
         for row in pairs.select(["before", "followers", "words", "places", "texts", "learn"]).to_batches(max_chunksize=1):
             before, runs, after, places, texts, learn = (
                 np.frombuffer(row.column(i)[0].as_buffer(), kind) for i, kind in enumerate((U64, np.uint32, U64, np.uint32, np.uint16, bool)))
             starts = np.cumsum(places, dtype=np.int64) - places
-            seen = np.add.reduceat(learn[texts].astype(np.int64), starts)
-            parts.append((trie.words.find(before), runs, trie.followers.find(after), places, texts, seen))
-        joined = [np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int64)]) for i in range(6)]
-        trie.learn(np.repeat(joined[0], joined[1]), joined[2], joined[5])
+            seen = np.add.reduceat(learn[texts], starts, dtype=np.uint32)
+            numbers = trie.words.find(before).astype(np.int32), trie.followers.find(after).astype(np.int32)
+            learned.append((trie.keys(np.repeat(numbers[0], runs), numbers[1])[seen > 0], seen[seen > 0]))
+            parts.append((numbers[0], runs, numbers[1], places, texts))
+        trie.learn(*[np.concatenate([n[i] for n in learned] or [np.zeros(0, np.int64)]) for i in (0, 1)])
+        learned.clear()
         counts, sums = np.append(trie.follower_counts, 0), []
-        for before, runs, after, places, texts, _ in parts:
+        for before, runs, after, places, texts in parts:
             number = counts[after]
             values = (np.ones(len(after)), number > 0, np.log10(number + 1), trie.look_up(before, runs, after))
             found = [np.bincount(texts, weights=np.repeat(v, places)) for v in values]
