@@ -13,25 +13,28 @@ import numpy as np
 U64 = np.uint64
 
 
+#: Numbers packed at once, which bounds the memory that packing needs.
+BLOCK = 1 << 18
+
+
 def mapped(values: np.ndarray) -> np.ndarray:
     """A copy of ``values`` in a memory map of its own."""
-    space = mmap.mmap(-1, max(values.nbytes, 1))
-    copy = np.frombuffer(space, dtype=values.dtype, count=len(values))
+    copy = mapped_zeros(len(values), values.dtype)
     copy[:] = values
     return copy
 
 
-def _pack(places: np.ndarray, parts: np.ndarray, words: int) -> np.ndarray:
-    """64-bit words holding each part at its bit position; positions rise and parts don't overlap."""
-    packed = np.zeros(words + 1, U64)
-    if len(places):
-        word, shift = places >> 6, (places & 63).astype(U64)
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        packed[word[first]] = np.bitwise_or.reduceat(parts << shift, first)
-        over = (parts >> U64(1)) >> (U64(63) - shift)
-        last = np.append(first[1:], len(word)) - 1
-        packed[word[last] + 1] |= over[last]
-    return packed
+def mapped_zeros(count: int, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(mmap.mmap(-1, max(count * np.dtype(kind).itemsize, 1)), kind, count)
+
+
+def _put(packed: np.ndarray, places: np.ndarray, parts: np.ndarray) -> None:
+    """Write each part at its bit position in 64-bit words; positions rise and parts don't overlap."""
+    word, shift = places >> 6, (places & 63).astype(U64)
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    packed[word[first]] |= np.bitwise_or.reduceat(parts << shift, first)
+    last = np.append(first[1:], len(word)) - 1
+    packed[word[last] + 1] |= (parts[last] >> U64(1)) >> (U64(63) - shift[last])
 
 
 def _select(words: np.ndarray, nth: np.ndarray) -> np.ndarray:
@@ -50,16 +53,19 @@ class EliasFano:
     """A rising sequence of unsigned 64-bit numbers."""
 
     def __init__(self, values: np.ndarray) -> None:
-        values = values.astype(U64)
+        values = values.astype(U64, copy=False)
         self.size = len(values)
         spread = int(values[-1]) // self.size if self.size else 0
         self.width = max(spread.bit_length() - 1, 0)
-        places = np.arange(self.size, dtype=np.int64)
-        high = (values >> U64(self.width)).astype(np.int64)
-        self.buckets = int(high[-1]) + 1 if self.size else 0
-        low = values & U64((1 << self.width) - 1)
-        self.low = mapped(_pack(places * self.width, low, (self.size * self.width >> 6) + 1)) if self.width else None
-        self.high = mapped(_pack(high + places, np.ones(self.size, U64), (self.size + self.buckets >> 6) + 1))
+        self.buckets = (int(values[-1]) >> self.width) + 1 if self.size else 0
+        self.low = mapped_zeros((self.size * self.width >> 6) + 2, U64) if self.width else None
+        self.high = mapped_zeros((self.size + self.buckets >> 6) + 2, U64)
+        for start in range(0, self.size, BLOCK):
+            block = values[start:start + BLOCK]
+            places = np.arange(start, start + len(block))
+            _put(self.high, (block >> U64(self.width)).astype(np.int64) + places, np.ones(len(block), U64))
+            if self.low is not None:
+                _put(self.low, places * self.width, block & U64((1 << self.width) - 1))
         ones = np.cumsum(np.bitwise_count(self.high), dtype=np.int64)
         self.ones = mapped(np.concatenate([[0], ones]))
         self.zeros = mapped(np.arange(len(ones) + 1, dtype=np.int64) * 64 - self.ones)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.llm.elias_fano import EliasFano, mapped
+from tesserae.llm.elias_fano import BLOCK, EliasFano, mapped, mapped_zeros
 from tesserae.llm.labelled import fold
 from tesserae.llm.storage import saved
 from tesserae.sources.files import read_table
@@ -227,11 +227,14 @@ class PairTrie:
         keys, seen = keys[order], seen[order]
         starts = _runs(keys)
         keys, seen = keys[starts], np.add.reduceat(seen, starts, dtype=np.int64) if len(starts) else seen
-        word, follower = np.divmod(keys, max(self.followers.size, 1))
-        chance = self.share[word] * seen / self.counts[word] + (1 - self.share[word]) * (self.follower_counts[follower] + 1) / self.total
         self.pairs = EliasFano(keys)
         self.pointers = EliasFano(np.searchsorted(keys, np.arange(self.words.size + 1) * self.followers.size))
-        self.codes = mapped(quantised(chance))
+        self.codes = mapped_zeros(len(keys), np.uint16)
+        for start in range(0, len(keys), BLOCK):
+            block = slice(start, start + BLOCK)
+            word, follower = np.divmod(keys[block], self.followers.size)
+            single = (self.follower_counts[follower] + 1) / self.total
+            self.codes[block] = quantised(self.share[word] * seen[block] / self.counts[word] + (1 - self.share[word]) * single)
 
     def look_up(self, before: np.ndarray, runs: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Quantised probabilities of words by number (-1: unknown) after the words ``before``, each for a run of them."""
