@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.functions.text import text_after, words
+from tesserae.operators.relational import top_per_group
 
 
 def tokenize(df: DataFrame, text: str = "text", min_len: int = 1, keep: tuple[str, ...] = ("doc",), name: str = "word") -> DataFrame:
@@ -56,3 +57,36 @@ def common_to_all(index: DataFrame, docs: DataFrame, doc: str = "doc") -> DataFr
     """
     total = docs.select(F.countDistinct(doc)).scalar()
     return index.where(F.col("n_docs") == total)
+
+
+def lower_words(text: Column) -> Column:
+    """The word tokens of a text, each lower-cased."""
+    return F.transform(words(text), F.lower)
+
+
+def phrase_mentions(df: DataFrame, phrases: DataFrame, text: str = "text", phrase: str = "phrase", doc: str = "doc") -> DataFrame:
+    """How often each document mentions each phrase: ``phrase`` (its lower-cased words), ``doc`` and ``n``.
+
+    A mention is a place in one row of ``df`` where all words of the phrase follow one another. Mentions may
+    overlap, and repeated rows count each time. Phrases of fewer than two words are left out; phrases with the
+    same words are one.
+
+    Each phrase is looked up by its rarest pair of neighbouring words in an index of all pairs and their places;
+    only texts with that pair are then compared with the whole phrase. Both lists may be of any size.
+    """
+    def pairs(of: str) -> Column:
+        second = F.slice(of, 2, F.greatest(F.size(of) - 1, F.lit(0)))
+        joined = F.zip_with(of, second, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.posexplode(F.filter(joined, lambda pair: pair.isNotNull())).alias("at", "pair")
+
+    wanted = phrases.select(lower_words(F.col(phrase)).alias("sought")).where(F.size("sought") >= 2).distinct()
+    rows = df.select(F.col(doc).alias("doc"), F.xxhash64(doc, text).alias("row"), lower_words(F.col(text)).alias("words"))
+    index = rows.select("row", pairs("words"))
+    parts = wanted.select("sought", pairs("sought")).withColumnRenamed("at", "offset")
+    counts = index.join(parts.select("pair").distinct(), "pair").groupBy("pair").agg(F.count(F.lit(1)).alias("places"))
+    rarest = top_per_group(parts.join(counts, "pair", "left"), "sought", [F.coalesce("places", F.lit(0)), F.col("offset")], rank=None)
+
+    # Rows are known by a hash; comparing the words themselves makes up for rows that share one.
+    found = index.join(rarest.where("places > 0"), "pair").select("row", "sought", (F.col("at") - F.col("offset") + 1).alias("start"))
+    matches = rows.join(found.where("start > 0").distinct(), "row").where(F.slice("words", F.col("start"), F.size("sought")) == F.col("sought"))
+    return matches.groupBy(F.array_join("sought", " ").alias("phrase"), "doc").agg(F.count(F.lit(1)).alias("n"))

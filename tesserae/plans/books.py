@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.operators.relational import top_k, top_per_group
-from tesserae.operators.text import common_to_all, extract_header, inverted_index, tokenize, word_doc_counts
+from tesserae.operators.text import common_to_all, extract_header, inverted_index, phrase_mentions, tokenize, word_doc_counts
 
 MARKER = "Author:"
+TITLE = "Title:"
 
 
 def top_common_words(lines: DataFrame, min_len: int = 6, k: int = 20) -> DataFrame:
@@ -117,3 +118,25 @@ def author_book_counts(lines: DataFrame, marker: str = MARKER) -> DataFrame:
 
 
 AUTHOR_BOOK_COUNTS_SQL = _AUTHORS_SQL + "SELECT author, count(DISTINCT doc) AS n_books FROM a WHERE author <> '' GROUP BY author"
+
+
+def book_title_mentions(lines: DataFrame) -> DataFrame:
+    """Which books mention the title of which book, and how often; a book's mentions of its own title count too.
+
+    A title is what follows ``Title:`` at the start of a line; such lines hold no mentions themselves. Case,
+    punctuation and spacing don't matter, and titles of a single word are left out.
+    """
+    heading = F.col("text").startswith(TITLE)
+    titles = lines.where(heading).select(F.substring("text", F.lit(len(TITLE) + 1), F.length("text")).alias("phrase"))
+    return phrase_mentions(lines.where(~heading), titles).select(F.col("phrase").alias("title"), "doc", "n")
+
+
+BOOK_TITLE_MENTIONS_SQL = """
+WITH l AS (SELECT doc, starts_with(text, 'Title:') AS heading,
+                  CASE WHEN starts_with(text, 'Title:') THEN substr(text, 7) ELSE text END AS text FROM book_lines),
+w AS (SELECT doc, heading, list_transform(regexp_extract_all(text, '[\\p{L}\\p{Nd}_]+'), lambda x: lower(x)) AS words FROM l),
+t AS (SELECT DISTINCT words AS title FROM w WHERE heading AND len(words) >= 2)
+SELECT array_to_string(title, ' ') AS title, doc,
+       sum(len(list_filter(range(1, len(words) - len(title) + 2), lambda i: words[i:i + len(title) - 1] = title)))::BIGINT AS n
+FROM w, t WHERE NOT heading GROUP BY 1, 2 HAVING n > 0
+"""

@@ -56,6 +56,10 @@ def approx_distinct_words_per_book(spark: SparkSession, folder: str) -> DataFram
     return books.approx_distinct_words_per_book(read_table(spark, folder, "book_lines"))
 
 
+def book_title_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return books.book_title_mentions(read_table(spark, folder, "book_lines"))
+
+
 # Posts
 
 
@@ -252,6 +256,10 @@ def approx_rating_quantiles_per_genre(spark: SparkSession, folder: str) -> DataF
     return films.approx_rating_quantiles_per_genre(*_films(spark, folder))
 
 
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    return films.similar_films(*_films(spark, folder))
+
+
 # Game catalogue
 
 
