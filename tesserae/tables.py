@@ -149,6 +149,13 @@ def feed_post_archive(spark: SparkSession, folder: str, seconds: float = 25 * 60
     return spark.read.parquet(f"{run}/out")
 
 
+def feed_posts_without_resends(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "feed_posts_without_resends")
+    lines = feed.feed_stream(spark, folder, glob="post_stream.parquet")
+    run_to_completion(feed.start_posts_without_resends(lines, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    return feed.read_posts_without_resends(spark, f"{run}/out")
+
+
 def source_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "source_running_totals")
     query = feed.start_source_running_totals(
