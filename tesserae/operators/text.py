@@ -90,3 +90,45 @@ def phrase_mentions(df: DataFrame, phrases: DataFrame, text: str = "text", phras
     found = index.join(rarest.where("places > 0"), "pair").select("row", "sought", (F.col("at") - F.col("offset") + 1).alias("start"))
     matches = rows.join(found.where("start > 0").distinct(), "row").where(F.slice("words", F.col("start"), F.size("sought")) == F.col("sought"))
     return matches.groupBy(F.array_join("sought", " ").alias("phrase"), "doc").agg(F.count(F.lit(1)).alias("n"))
+
+
+def spelling_variants(values: DataFrame, text: str, per: int = 5) -> DataFrame:
+    """Pairs of different texts that are alike but for one changed, missing or extra character in ``per``.
+
+    Returns ``text, other, distance``: the smaller and the greater text, and the least number of such changes,
+    ignoring case. Distance is at most the length of the longer text, divided by ``per`` and rounded down.
+
+    The longer text is cut into one part more than the changes that it may have, so one part at least stands
+    unchanged in the other text, not far from its place. Only texts with such a part in common are compared.
+    """
+    low = F.lower("value")
+    known = values.select(F.col(text).alias("value")).dropna().distinct().select("value", low.alias("low"), F.length(low).alias("size"))
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log2(F.greatest(size, F.lit(1))))
+
+    def zone(start: Column) -> Column:
+        return F.floor(start / F.ceil(F.pow(F.lit(2), F.col("band") + 1) / per))
+
+    changes = F.floor(F.col("size") / per)
+    cut = F.transform(F.sequence(F.lit(0), changes + 1), lambda i: F.floor(i * F.col("size") / (changes + 1)))
+    parts = known.select("*", band(F.col("size")).alias("band"), cut.alias("cut"), F.explode(F.sequence(F.lit(1), changes + 1)).alias("part"))
+    start, end = F.get("cut", F.col("part") - 1), F.get("cut", F.col("part"))
+    longer = parts.select(
+        "band", zone(start).alias("zone"), F.substring("low", start + 1, end - start).alias("piece"),
+        F.struct("value", "low", "size", start.alias("start")).alias("a"))
+
+    longest = F.floor(F.col("size") * per / (per - 1)) + 1
+    shorter = (
+        known.select("*", F.explode(F.array_distinct(F.array(band(F.col("size")), band(longest)))).alias("band"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("size"))).alias("start"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(per), F.col("size") - F.col("start")))).alias("length")).where("length > 0 AND start + length <= size")
+        .select("band", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda near: zone(F.col("start")) + near)).alias("zone"),
+                F.substring("low", F.col("start") + 1, F.col("length")).alias("piece"), F.struct("value", "low", "size", "start").alias("b")))
+
+    allowed = F.floor(F.col("a.size") / per)
+    alike = longer.join(shorter, ["band", "zone", "piece"]).where(
+        (F.col("a.value") != F.col("b.value")) & (F.col("b.size") <= F.col("a.size")) & (F.col("a.size") - F.col("b.size") <= allowed)
+        & (F.abs(F.col("a.start") - F.col("b.start")) <= allowed))
+    pairs = alike.select(F.least("a.value", "b.value").alias("text"), F.greatest("a.value", "b.value").alias("other"), allowed.alias("allowed")).distinct()
+    return pairs.withColumn("distance", F.levenshtein(F.lower("text"), F.lower("other"))).where("distance <= allowed").drop("allowed")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.operators.relational import top_k, top_per_group
-from tesserae.operators.text import common_to_all, extract_header, inverted_index, phrase_mentions, tokenize, word_doc_counts
+from tesserae.operators.text import common_to_all, extract_header, inverted_index, phrase_mentions, spelling_variants, tokenize, word_doc_counts
 
 MARKER = "Author:"
 TITLE = "Title:"
@@ -140,3 +140,14 @@ SELECT array_to_string(title, ' ') AS title, doc,
        sum(len(list_filter(range(1, len(words) - len(title) + 2), lambda i: words[i:i + len(title) - 1] = title)))::BIGINT AS n
 FROM w, t WHERE NOT heading GROUP BY 1, 2 HAVING n > 0
 """
+
+
+def author_name_variants(lines: DataFrame, marker: str = MARKER) -> DataFrame:
+    """Pairs of author values that are probably one person spelled differently, with the books of each.
+
+    They differ, case aside, by at most one changed, missing or extra character in five.
+    """
+    counts = author_book_counts(lines, marker)
+    other = counts.select(F.col("author").alias("other_author"), F.col("n_books").alias("other_n_books"))
+    pairs = spelling_variants(counts, "author").withColumnsRenamed({"text": "author", "other": "other_author"})
+    return pairs.join(counts, "author").join(other, "other_author").select("author", "other_author", "distance", "n_books", "other_n_books")

@@ -12,12 +12,13 @@ symbols are combined in each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.functions.values import to_iso_date, year_prefix
 from tesserae.operators.quality import Checked, split_checked
 from tesserae.operators.relational import exclude_values, lookup, top_per_group
+from tesserae.streaming.runners import read_batches, write_batch
 
 UNKNOWN = "Unknown"
 PLACEHOLDERS = ("Unknown", "n/a")
@@ -66,7 +67,11 @@ GROUP BY 1, 2
 
 def sector_year_volume(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Volume and trade rows per (year, sector), placeholder and unknown sectors included."""
-    per_symbol = lookup(_symbol_year(trades), companies, on="symbol", value="sector", default=UNKNOWN)
+    return _by_sector(_symbol_year(trades), companies)
+
+
+def _by_sector(symbol_years: DataFrame, companies: DataFrame) -> DataFrame:
+    per_symbol = lookup(symbol_years, companies, on="symbol", value="sector", default=UNKNOWN)
     return per_symbol.groupBy("year", "sector").agg(
         F.sum("volume").alias("volume"), F.sum("n_rows").alias("n_trades")
     )
@@ -213,3 +218,80 @@ FROM trades
 WHERE regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   AND try_strptime(trade_date, '%Y-%m-%d') IS NOT NULL AND volume IS NOT NULL
 """
+
+
+def sector_month_end_values(trades: DataFrame, companies: DataFrame, exclude: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
+    """What one share of every company in a known sector was worth at each month's end, by last known prices.
+
+    A symbol keeps the greatest closing price of its latest day until a later one replaces it, up to the last
+    month of any trade. Trades are first reduced to one price per symbol and month, so what is carried on to
+    the months without trades has one row per symbol, never one per trade.
+    """
+    day, price = to_iso_date(F.col("trade_date")), F.col("price_close")
+    priced = trades.select("symbol", day.alias("day"), price.alias("price")).where(
+        F.col("day").isNotNull() & (price > 0) & (price < float("inf")))
+    monthly = priced.groupBy("symbol", F.trunc("day", "month").alias("month")).agg(F.max(F.struct("day", "price"))["price"].alias("price"))
+    last = monthly.select(F.max("month")).scalar()
+    following = F.lead("month").over(Window.partitionBy("symbol").orderBy("month"))
+    held = monthly.withColumn("until", F.coalesce(F.add_months(following, -1), last))
+    known = exclude_values(lookup(held, companies, on="symbol", value="sector", default=UNKNOWN), "sector", exclude)
+    months = known.select("sector", "price", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.groupBy("sector", F.last_day("month").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.sum("price").alias("value"))
+
+
+SECTOR_MONTH_END_VALUES_SQL = """
+WITH dim AS (SELECT symbol, max(sector) AS sector FROM companies GROUP BY symbol HAVING max(sector) NOT IN ('Unknown', 'n/a')),
+d AS (
+  SELECT symbol, try_strptime(trade_date, '%Y-%m-%d')::DATE AS day, max(price_close) AS price FROM trades
+  WHERE regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(trade_date, '%Y-%m-%d') IS NOT NULL
+    AND price_close > 0 AND isfinite(price_close)
+  GROUP BY ALL),
+m AS (SELECT last_day(unnest(generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH))::DATE) AS month_end FROM d)
+SELECT q.sector, q.month_end, count(*) AS n_symbols, sum(d.price) AS value
+FROM (SELECT * FROM dim, m) q ASOF JOIN d ON q.symbol = d.symbol AND q.month_end >= d.day GROUP BY ALL
+"""
+
+TRADE_SCHEMA = "symbol string, trade_date string, volume bigint"
+ADDED_SCHEMA = "file string, changed timestamp, bytes bigint, symbol string, year string, volume bigint, n_rows bigint"
+TOTALS_SCHEMA = "year string, sector string, volume bigint, n_trades bigint"
+
+
+def update_sector_volumes(spark: SparkSession, folder: str, companies: DataFrame, store: str) -> bool:
+    """Bring the stored volumes per year and sector up to date with the trade files in ``folder``; False if nothing changed.
+
+    A trade file is a sub-folder of Parquet part files. Only files that are new or have changed since the last
+    update are read; what a changed file brought before is replaced. ``store/added`` keeps what each file adds,
+    summed per symbol and year, and ``store/totals`` the result. An update counts once its totals are written:
+    one that stops before is done again from the start. Updates must not run at the same time.
+    """
+    write_batch(spark.createDataFrame([], TOTALS_SCHEMA), f"{store}/totals", 0)  # makes the tables, if there are none yet
+    write_batch(spark.createDataFrame([], ADDED_SCHEMA), f"{store}/added", 0)
+    done = read_batches(spark, f"{store}/totals", TOTALS_SCHEMA).agg(F.max("batch")).first()[0] or 0
+    added = read_batches(spark, f"{store}/added", ADDED_SCHEMA)
+    stored = added.where(F.col("batch") <= done)
+    latest = stored.groupBy("file").agg(F.max(F.struct("batch", "changed", "bytes")).alias("last")).select("file", "last.*")
+
+    name = F.element_at(F.split("path", "/"), -2)
+    files = spark.read.format("binaryFile").load(f"{folder}/*").groupBy(name.alias("file")).agg(
+        F.max("modificationTime").alias("changed"), F.sum("length").alias("bytes"))
+    fresh = files.join(latest, ["file", "changed", "bytes"], "left_anti").cache()
+    names = [r["file"] for r in fresh.select("file").collect()]
+    if names:
+        trades = spark.read.schema(TRADE_SCHEMA).parquet(*[f"{folder}/{n}" for n in names])
+        year, volume = year_prefix(F.col("trade_date")), F.col("volume")
+        sums = trades.where(year.isNotNull() & volume.isNotNull()).groupBy(
+            F.element_at(F.split("_metadata.file_path", "/"), -2).alias("file"), "symbol", year.alias("year")).agg(
+            F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_rows"))
+        write_batch(fresh.join(sums, "file", "left"), f"{store}/added", done + 1)
+        added = read_batches(spark, f"{store}/added", ADDED_SCHEMA)
+        current = added.join(added.groupBy("file").agg(F.max("batch").alias("batch")), ["file", "batch"])
+        write_batch(_by_sector(current.where("n_rows IS NOT NULL"), companies), f"{store}/totals", done + 1)
+    fresh.unpersist()
+    return bool(names)
+
+
+def read_sector_volumes(spark: SparkSession, store: str) -> DataFrame:
+    """The totals of the last finished :func:`update_sector_volumes`."""
+    totals = read_batches(spark, f"{store}/totals", TOTALS_SCHEMA)
+    return totals.where(F.col("batch") == totals.select(F.max("batch")).scalar()).drop("batch")

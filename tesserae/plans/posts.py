@@ -8,7 +8,7 @@ at most 24 values, so the shuffle carries at most 24 rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from tesserae.functions.text import field, fields
 from tesserae.functions.time import in_calendar, utc_day, utc_hour_text
 from tesserae.functions.values import to_long
 from tesserae.operators.quality import Checked, split_checked
-from tesserae.streaming.runners import publish_snapshots, read_folder_stream
+from tesserae.streaming.runners import handle_batches, publish_snapshots, read_batches, read_folder_stream, write_batch
 
 SEP = ";"
 
@@ -156,3 +156,61 @@ def start_hourly_post_counts_stream(
     lines = read_folder_stream(spark, folder, schema, fmt=fmt, glob=glob, max_files_per_trigger=max_files)
     column = "line" if fmt == "parquet" else "value"
     return publish_snapshots(hourly_post_counts(lines, column), output, checkpoint, available_now=available_now, interval=interval)
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+SESSION_SCHEMA = "user string, first_ms bigint, last_ms bigint, n_posts bigint"
+
+
+def merge_sessions(parts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Join the parts of each user's sessions that are at most ``gap_ms`` apart.
+
+    Parts may overlap and come in any order; merged sessions are parts again.
+    """
+    ordered = Window.partitionBy("user").orderBy("first_ms", "last_ms")
+    pause = F.try_subtract(F.col("first_ms"), F.max("last_ms").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    starts = parts.withColumn("starts", F.coalesce(pause > gap_ms, F.lit(True)).cast("int"))
+    return starts.withColumn("session", F.sum("starts").over(ordered)).groupBy("user", "session").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("n_posts").alias("n_posts")).drop("session")
+
+
+def user_posting_sessions(lines: DataFrame, line: str = "line", gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each user's posts grouped into sessions, in which every post follows the one before by at most ``gap_ms``.
+
+    Lines without a valid time or a user are skipped. Posts of the same stretch of ``gap_ms`` are put together
+    inside each task first, so a very busy user costs one row per stretch rather than one per post.
+    """
+    posts = split_post_lines(lines, line).where("posted_ms IS NOT NULL AND user IS NOT NULL")
+    stretch = F.try_subtract(F.col("posted_ms"), F.pmod("posted_ms", F.lit(gap_ms))).alias("stretch")
+    parts = posts.groupBy("user", stretch).agg(
+        F.min("posted_ms").alias("first_ms"), F.max("posted_ms").alias("last_ms"), F.count(F.lit(1)).alias("n_posts"))
+    return merge_sessions(parts.drop("stretch"), gap_ms)
+
+
+USER_POSTING_SESSIONS_SQL = """
+WITH p AS (SELECT string_split(line, ';') AS parts FROM post_lines),
+f AS (SELECT parts[2] AS user, CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN try_cast(parts[1] AS BIGINT) END AS ms
+      FROM p WHERE len(parts) >= 2),
+g AS (SELECT user, ms, coalesce(ms::HUGEINT - lag(ms) OVER w > 1800000, true)::INT AS starts FROM f WHERE ms IS NOT NULL
+      WINDOW w AS (PARTITION BY user ORDER BY ms)),
+s AS (SELECT user, ms, sum(starts) OVER (PARTITION BY user ORDER BY ms) AS session FROM g)
+SELECT user, min(ms) AS first_ms, max(ms) AS last_ms, count(*) AS n_posts FROM s GROUP BY user, session
+"""
+
+
+def start_posting_sessions(
+    lines: DataFrame, output: str, checkpoint: str, line: str = "line", available_now: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the users' posting sessions up to date from a stream of post lines, late posts included.
+
+    Each batch adds its own sessions to the table ``output`` once; a late post may so lengthen a session or join
+    two when :func:`read_posting_sessions` puts the parts together.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(user_posting_sessions(batch, line), output, batch_id)
+
+    return handle_batches(lines, add, checkpoint, available_now, interval)
+
+
+def read_posting_sessions(spark: SparkSession, output: str) -> DataFrame:
+    return merge_sessions(read_batches(spark, output, SESSION_SCHEMA).drop("batch"))

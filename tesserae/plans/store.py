@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tesserae.functions.values import to_decimal_number
 from tesserae.operators.collections import multi_hot, tag_vocabulary
 from tesserae.operators.relational import top_per_group
+from tesserae.operators.sketches import daily_sketches, distinct_in_ranges
 from tesserae.plans.games import distinct_games
 
 # The ten user tags the feature table and tag reports flag, matched exactly (case-sensitive).
@@ -290,3 +291,20 @@ def recommendation_features(
         meta = meta.drop("tags")
     facts = unique_reviews(recs).select(*RECOMMENDATION_COLUMNS)
     return facts.join(games.select(*GAME_COLUMNS), "app_id", how).join(meta, "app_id", how).join(users, "user_id", how)
+
+
+def daily_reviewers(recs: DataFrame) -> DataFrame:
+    """One small summary per day of the users who wrote reviews; store it to answer :func:`active_reviewers`."""
+    return daily_sketches(recs, "date", "user_id")
+
+
+def active_reviewers(summaries: DataFrame, spans: tuple[int, ...] = (1, 30, 365)) -> DataFrame:
+    """Estimated different reviewers in the last day, month and year up to each day with reviews.
+
+    Reads the stored :func:`daily_reviewers` only; ``distinct_in_ranges`` answers any other range from them.
+    """
+    days = summaries.select("day", F.explode(F.array(*map(F.lit, spans))).alias("span"))
+    ranges = days.select(F.date_sub("day", F.col("span") - 1).alias("first"), F.col("day").alias("last"))
+    length = F.date_diff("last", "first") + 1
+    return distinct_in_ranges(summaries, ranges).groupBy(F.col("last").alias("day")).agg(
+        *[F.max(F.when(length == span, F.col("n"))).alias(f"users_{span}") for span in spans])

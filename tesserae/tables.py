@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tesserae.plans import books, feed, films, games, market, posts, store, store_models
 from tesserae.sources.files import read_table
-from tesserae.streaming.runners import read_latest_snapshot, run_for, run_to_completion
+from tesserae.streaming.runners import read_folder_stream, read_latest_snapshot, run_for, run_to_completion
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -60,6 +60,10 @@ def book_title_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return books.book_title_mentions(read_table(spark, folder, "book_lines"))
 
 
+def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return books.author_name_variants(read_table(spark, folder, "book_lines"))
+
+
 # Posts
 
 
@@ -96,6 +100,13 @@ def hourly_post_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest_snapshot(spark, f"{run}/out")
 
 
+def user_posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "user_posting_sessions")
+    lines = read_folder_stream(spark, folder, "line string", glob="post_lines.parquet")
+    run_to_completion(posts.start_posting_sessions(lines, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    return posts.read_posting_sessions(spark, f"{run}/out")
+
+
 # Feed
 
 
@@ -212,6 +223,10 @@ def sector_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return market.sector_yearly_returns(*_market(spark, folder))
 
 
+def sector_month_end_values(spark: SparkSession, folder: str) -> DataFrame:
+    return market.sector_month_end_values(*_market(spark, folder))
+
+
 def approx_median_volume_per_sector_year(spark: SparkSession, folder: str) -> DataFrame:
     return market.approx_median_volume_per_sector_year(*_market(spark, folder))
 
@@ -353,6 +368,12 @@ def catalog_store_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def active_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    summaries = run_folder(spark, "active_reviewers")
+    store.daily_reviewers(read_table(spark, folder, "recommendations")).write.parquet(summaries)
+    return store.active_reviewers(spark.read.parquet(summaries))
+
+
 def approx_distinct_reviewers_per_game(spark: SparkSession, folder: str) -> DataFrame:
     return store.approx_distinct_reviewers_per_game(read_table(spark, folder, "recommendations"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tesserae.plans import market
+from tesserae.streaming.runners import write_batch
 from tests.conftest import assert_same, table
 
 
@@ -113,3 +114,39 @@ def test_sector_share_per_year(spark, any_dir):
 
 def test_sector_yearly_returns(spark, any_dir):
     assert_same(market.sector_yearly_returns(*_inputs(spark, any_dir)), any_dir, market.SECTOR_YEARLY_RETURNS_SQL)
+
+
+def test_sector_month_end_values(spark, any_dir):
+    assert_same(market.sector_month_end_values(*_inputs(spark, any_dir)), any_dir, market.SECTOR_MONTH_END_VALUES_SQL)
+
+
+def test_last_known_prices_are_carried_on(spark):
+    companies = spark.createDataFrame([("A", "Tech"), ("B", "Tech"), ("C", "n/a")], "symbol string, sector string")
+    trades = spark.createDataFrame(
+        [("A", "2001-01-05", 9.0), ("A", "2001-01-20", 2.0), ("A", "2001-01-20", 3.0), ("A", "2001-04-01", 5.0), ("B", "2001-03-31", 1.0),
+         ("B", "2001-02-30", 7.0), ("B", "2001-02-01", float("nan")), ("C", "2001-05-02", 4.0)], "symbol string, trade_date string, price_close double")
+    got = [(str(r.month_end), r.n_symbols, r.value) for r in market.sector_month_end_values(trades, companies).orderBy("month_end").collect()]
+    assert got == [("2001-01-31", 1, 3.0), ("2001-02-28", 1, 3.0), ("2001-03-31", 2, 4.0), ("2001-04-30", 2, 6.0), ("2001-05-31", 2, 6.0)]
+
+
+def test_volumes_follow_new_and_changed_files(spark, sf_dir, tmp_path):
+    trades, companies = _inputs(spark, sf_dir)
+    trades = trades.withColumn("part", F.pmod(F.hash("symbol", "trade_date"), F.lit(3)))
+    folder, stored = str(tmp_path / "in"), str(tmp_path / "store")
+
+    def deliver(part: int, rows) -> None:
+        rows.where(F.col("part") == part).drop("part").write.mode("overwrite").parquet(f"{folder}/trades-{part}")
+
+    def update() -> bool:
+        return market.update_sector_volumes(spark, folder, companies, stored)
+
+    deliver(0, trades)
+    deliver(1, trades.where("volume % 2 = 0"))
+    assert update() and not update()
+    deliver(1, trades)
+    deliver(2, trades)
+    # As after a stop between the two tables of an update: what it added doesn't count and is replaced.
+    half = spark.createDataFrame([("trades-0", None, 1, "A", "2001", 5, 1)], market.ADDED_SCHEMA)
+    write_batch(half, f"{stored}/added", 2)
+    assert update() and not update()
+    assert_same(market.read_sector_volumes(spark, stored), sf_dir, market.SECTOR_YEAR_VOLUME_SQL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tesserae.plans import posts
+from tesserae.streaming.runners import read_folder_stream, run_to_completion
 from tests.conftest import assert_same, table
 
 
@@ -53,3 +54,22 @@ def test_fixture_lines_in_any_time_zone(spark):
 
 def test_post_language_counts(spark, any_dir):
     assert_same(posts.post_language_counts(_lines(spark, any_dir)), any_dir, posts.POST_LANGUAGE_COUNTS_SQL)
+
+
+def test_user_posting_sessions(spark, any_dir):
+    assert_same(posts.user_posting_sessions(_lines(spark, any_dir)), any_dir, posts.USER_POSTING_SESSIONS_SQL)
+
+
+def test_late_posts_join_sessions(spark, tmp_path):
+    folder, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    minute = 60_000
+    # Made-up post lines: the last step closes the gap between two sessions and repeats a line.
+    steps = [["0;ann;en;x", f"{30 * minute};ann", "x;ann", "7"], [f"{90 * minute};ann;en", f"{-minute};bob;", f"{2**63 - 1};bob"], [f"{60 * minute};ann", f"{60 * minute};ann", f"{-2**63};bob"]]
+    want = [{("ann", 0, 30, 2)}, {("ann", 0, 30, 2), ("ann", 90, 90, 1)}, {("ann", 0, 90, 5)}]
+    for step, lines in enumerate(steps):
+        spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.parquet(f"{folder}/step{step}")
+        stream = read_folder_stream(spark, folder + "/*", "line string")
+        run_to_completion(posts.start_posting_sessions(stream, out, checkpoint, available_now=True), 300)
+        got = posts.read_posting_sessions(spark, out)
+        assert {(r.user, r.first_ms // minute, r.last_ms // minute, r.n_posts) for r in got.where("user = 'ann'").collect()} == want[step]
+    assert got.where("user = 'bob'").count() == 3

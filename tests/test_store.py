@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tesserae.operators.sketches import daily_sketches, distinct_in_ranges
 from tesserae.plans import store
 from tests.conftest import assert_same, table
 
@@ -112,3 +113,27 @@ def test_catalog_store_comparison(spark, any_dir):
 def test_titles_match_by_letters_and_numbers(spark):
     titles = spark.createDataFrame([("Räuber: Teil 2!",), ("RÄUBER teil-2",), ("...",)], "title string")
     assert [row[0] for row in titles.select(store.title_key(F.col("title"))).collect()] == ["räuberteil2", "räuberteil2", ""]
+
+
+def test_active_reviewers(spark, any_dir):
+    recs = _t(spark, any_dir, "recommendations")
+    users: dict = {}
+    for r in recs.select("date", "user_id").distinct().collect():
+        users.setdefault(r.date, set()).add(r.user_id)
+    got = {r.day: r for r in store.active_reviewers(store.daily_reviewers(recs)).collect()}
+    assert got.keys() == users.keys()
+    for day in sorted(users)[::20]:
+        for span in (1, 30, 365):
+            exact = len(set().union(*[u for d, u in users.items() if 0 <= (day - d).days < span]))
+            assert abs(got[day][f"users_{span}"] - exact) <= max(5, 0.2 * exact if exact >= 100 else 0)
+
+
+def test_any_range_of_days_is_made_of_whole_blocks(spark):
+    days = spark.range(-1200, 1300).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"), "id").where("id % 7 <> 0")
+    bounds = [(-1200, 1299), (-3, 3), (0, 0), (5, 518), (-700, -189), (1, 1024), (2, 1), (9000, 9001)]
+    ranges = spark.createDataFrame(bounds, "a int, b int").select(F.date_from_unix_date("a").alias("first"), F.date_from_unix_date("b").alias("last"))
+    found = distinct_in_ranges(daily_sketches(days, "day", "id", 14), ranges)
+    got = {tuple(r) for r in found.select(F.unix_date("first"), F.unix_date("last"), "n").collect()}
+    want = {(a, b): sum(i % 7 != 0 for i in range(a, b + 1) if -1200 <= i < 1300) for a, b in bounds}
+    assert {(a, b) for a, b, _ in got} == {r for r, n in want.items() if n}
+    assert all(abs(n - want[a, b]) <= 0.03 * want[a, b] for a, b, n in got)
