@@ -25,7 +25,7 @@ from tesserae.sources.files import read_table
 #: Text bytes per cell, bytes hashed at once, and tokens whose repeated pairs are merged before the shuffle.
 CELL_BYTES = 32 << 20
 WINDOW = 1 << 20
-SLICE_TOKENS = 1_500_000
+SLICE_TOKENS = 700_000
 #: Share of a pair's own frequency in its probability, reached by words that are frequent against RARE.
 PAIR_SHARE = 0.3
 RARE = 4.0
@@ -103,7 +103,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for start in range(0, batch.num_rows, 1 << 15):
         for words, texts in word_hashes(batch.column("text").slice(start, 1 << 15)):
-            held.append((words, texts + start))
+            held.append((words, (texts + start).astype(np.int32)))
             if sum(len(w) for w, _ in held) >= SLICE_TOKENS:
                 yield _joined(before, held)
                 before, held = held[-1][0][-1:], []
