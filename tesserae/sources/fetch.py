@@ -1,10 +1,11 @@
 """Download the documents listed in a table of URLs, in parallel on the executors.
 
-Each URL becomes one output row ``url, doc, content, error``: ``doc`` is the base name of the URL
-path, ``content`` the text (UTF-8, undecodable bytes replaced) and ``error`` NULL on success or the
-failure message otherwise, so one bad URL never stops the job. A retried task downloads its URLs
-again and produces the same rows, so callers should write the result once (to a table) and read it
-from there rather than re-running the fetch in every action.
+Each document becomes one or more rows ``url, doc, part, content, error``: ``doc`` is the base name of the URL
+path, ``content`` the text of one part (UTF-8, undecodable bytes replaced) and ``error`` NULL, or the failure
+message in a row without content, so one bad URL never stops the job. Parts are numbered from 0 and end at
+line breaks, so a task holds one part at a time however large its documents are. A retried task downloads its
+URLs again and produces the same rows, so callers should write the result once (to a table) and read it from
+there rather than re-running the fetch in every action.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FETCH_SCHEMA = "url string, doc string, content string, error string"
+FETCH_SCHEMA = "url string, doc string, part int, content string, error string"
+PART_BYTES = 16 << 20
 
 
 def fetch_documents(
@@ -31,14 +33,17 @@ def fetch_documents(
     max_bytes: int | None = None,
     retries: int = 2,
     backoff: float = 1.0,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """One row per non-empty URL with the downloaded text or the error.
+    """The text of every non-empty URL in parts of about ``part_bytes``, or the error.
 
     ``partitions`` sets the number of parallel download tasks (default: the cluster's default
     parallelism); URLs are spread over them round-robin, since a manifest read from one small file
     would otherwise be downloaded by a single task. Each URL is fetched by exactly one task; ``timeout`` bounds each request.
-    Documents come whole, one at a time per task; with ``max_bytes``, larger ones become an error row. Transient failures (network errors, HTTP 5xx and 429) are retried
-    ``retries`` times with exponential ``backoff`` seconds; other failures are reported at once.
+    A line is never cut, so a part is longer if its last line is. With ``max_bytes``, larger documents get an
+    error row. Transient failures (network errors, HTTP 5xx and 429) are retried ``retries`` times with
+    exponential ``backoff`` seconds, going on after the parts that are there; other failures are reported at
+    once. A document whose error comes after some parts is not whole; :func:`content_lines` leaves it out.
     """
     src = urls.select(F.trim(F.col(url)).alias("url")).where(F.col("url").isNotNull() & (F.col("url") != ""))
     src = src.repartition(partitions or urls.sparkSession.sparkContext.defaultParallelism)
@@ -52,33 +57,51 @@ def fetch_documents(
             return not isinstance(exc.reason, (FileNotFoundError, PermissionError, IsADirectoryError))
         return isinstance(exc, (TimeoutError, ConnectionError))
 
-    def fetch_one(url: str) -> tuple[str | None, str | None]:
+    def fetch_parts(url: str) -> Iterator[tuple[str | None, str | None]]:
+        done = 0
         for attempt in range(retries + 1):
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as response:
-                    body = response.read() if max_bytes is None else response.read(max_bytes + 1)
-                if max_bytes is not None and len(body) > max_bytes:
-                    return None, f"larger than {max_bytes} bytes"
-                return body.decode("utf-8", errors="replace"), None
+                    left = done
+                    while left and (skipped := response.read(min(left, part_bytes))):
+                        left -= len(skipped)
+                    held = bytearray()
+                    while chunk := response.read(part_bytes):
+                        held += chunk
+                        if max_bytes is not None and done + len(held) > max_bytes:
+                            yield None, f"larger than {max_bytes} bytes"
+                            return
+                        end = held.rfind(b"\n", len(held) - len(chunk)) + 1
+                        if end:
+                            yield held[:end].decode("utf-8", errors="replace"), None
+                            done += end
+                            del held[:end]
+                    if held or not done:
+                        yield held.decode("utf-8", errors="replace"), None
+                    return
             except Exception as exc:  # every failure becomes an error row
                 if attempt < retries and transient(exc):
                     time.sleep(backoff * 2**attempt)
                     continue
-                return None, f"{type(exc).__name__}: {exc}"
-        return None, "no attempt made"
+                yield None, f"{type(exc).__name__}: {exc}"
+                return
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for u in batch["url"]:
-                content, error = fetch_one(u)
                 doc = posixpath.basename(urllib.parse.urlparse(u).path)
-                yield pd.DataFrame([(u, doc, content, error)], columns=["url", "doc", "content", "error"])
+                for part, (content, error) in enumerate(fetch_parts(u)):
+                    yield pd.DataFrame([(u, doc, part, content, error)], columns=["url", "doc", "part", "content", "error"])
 
     return src.mapInPandas(download, FETCH_SCHEMA)
 
 
 def content_lines(fetched: DataFrame) -> DataFrame:
-    """Split fetched documents into the ``doc, text`` line table of a corpus (successful downloads only)."""
-    ok = fetched.where(F.col("error").isNull() & (F.col("content") != ""))
-    body = F.regexp_replace(F.col("content"), r"(\r\n|\r|\n)\z", "")
-    return ok.select("doc", F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias("text"))
+    """Split fetched documents into the ``doc, text`` line table of a corpus, as ``read_corpus`` splits files.
+
+    Documents with an error are left out, with any parts that came before it.
+    """
+    failed = fetched.where(F.col("error").isNotNull()).select("url")
+    whole = fetched.where(F.col("error").isNull() & (F.col("content") != "")).join(failed, "url", "left_anti")
+    body = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
+    return whole.select("doc", F.explode(F.split(body, r"\r?\n", -1)).alias("text"))

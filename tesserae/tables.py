@@ -154,9 +154,11 @@ def stream_record_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_post_archive(spark: SparkSession, folder: str, seconds: float = 25 * 60) -> DataFrame:
+    """All posts of the table; it is an error if the time is up before they have been read."""
     run = run_folder(spark, "feed_post_archive")
     lines = feed.feed_stream(spark, folder, glob="post_stream.parquet")
-    run_for(feed.start_post_archive(lines, f"{run}/out", f"{run}/checkpoint", available_now=True), seconds)
+    if not run_for(feed.start_post_archive(lines, f"{run}/out", f"{run}/checkpoint", available_now=True), seconds):
+        raise TimeoutError(f"the table was not read within {seconds} s; {run}/out holds the posts so far")
     return spark.read.parquet(f"{run}/out")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from tesserae.sources.fetch import content_lines, fetch_documents
-from tesserae.sources.files import read_csv, read_delimited, read_json, report_lines, write_report, write_table
+from tesserae.sources.files import read_corpus, read_csv, read_delimited, read_json, report_lines, write_report, write_table
 from tests.conftest import rows
 
 
@@ -62,6 +62,21 @@ def test_fetch_documents_continues_after_failures(spark, tmp_out):
     assert rows(content_lines(fetched).collect()) == [("a.txt", "first line"), ("a.txt", "second line")]
 
 
+def test_large_documents_come_in_parts(spark, tmp_out):
+    # Made-up documents served from the local file system.
+    text = "".join(f"línea {i}\r{'x' * (i % 90)}\r\n" for i in range(200)) + "last"
+    os.makedirs(f"{tmp_out}/books")
+    with open(f"{tmp_out}/books/long.txt", "w", newline="", encoding="utf-8") as f:
+        f.write(text)
+    urls = spark.createDataFrame([(f"file://{tmp_out}/books/long.txt",)], "url string")
+    fetched = fetch_documents(urls, part_bytes=1000).orderBy("part").collect()
+    assert len(fetched) > 5 and [r.part for r in fetched] == list(range(len(fetched)))
+    assert "".join(r.content for r in fetched) == text and all(len(r.content) < 1200 for r in fetched)
+    assert rows(content_lines(fetch_documents(urls, part_bytes=1000)).collect()) == rows(read_corpus(spark, f"{tmp_out}/books").collect())
+    limited = fetch_documents(urls, part_bytes=1000, max_bytes=5000)
+    assert limited.where("error IS NOT NULL").count() == 1 and content_lines(limited).count() == 0
+
+
 def test_catalog_csv_round_trip(spark, odd_dir, tmp_out):
     src = spark.read.parquet(f"{odd_dir}/game_catalog.parquet")
     out = os.path.join(tmp_out, "catalog_csv")
