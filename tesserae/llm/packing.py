@@ -9,7 +9,10 @@ group of pieces of bounded size at a time.
 
 from __future__ import annotations
 
+import array
 import os
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Tokens packed together; at most about one sequence in 4,096 then stays part-filled for want of pieces.
 GROUP_TOKENS = 4096 * SEQUENCE_TOKENS
-#: Words whose ids a task remembers.
+#: New words after which a Python worker forgets those that haven't come up since.
 KNOWN_WORDS = 400_000
 
 
@@ -85,7 +88,8 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 class WordTokens:
     """Token ids of words, each encoded once while it is remembered.
 
-    The tokenizer never lets a token span white space, so a text's ids are those of its words in a row.
+    The tokenizer never lets a token span white space, so a text's ids are those of its words in a row. Words
+    that didn't come up among the last ``KNOWN_WORDS`` new ones are forgotten.
     """
 
     def __init__(self, definition: str) -> None:
@@ -93,17 +97,33 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    @staticmethod
+    def of_worker(definition: str) -> WordTokens:
+        """The same object for all tasks that one Python worker runs, so that later tasks know the words of earlier ones."""
+        # This module travels with each task anew; only what is registered in the interpreter outlives a task.
+        held = sys.modules.setdefault("tesserae_word_tokens", types.ModuleType("tesserae_word_tokens"))
+        if getattr(held, "definition", None) != definition:
+            held.definition, held.tokens = definition, WordTokens(definition)
+        return held.tokens
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids in a row."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        known = self._known
-        new = [w for w in words if w not in known]
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        found = [known[w] for w in words]
+        if len(self._recent) > KNOWN_WORDS:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        new = []
+        for word in words:
+            if word not in recent:
+                if word in older:
+                    recent[word] = older[word]
+                else:
+                    new.append(word)
+        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            recent[word] = array.array("I", found.ids).tobytes()
+        found = [recent[w] for w in words]
         return np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4")
 
 
@@ -145,7 +165,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, size: int
         definition = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(definition)
+        tokens = WordTokens.of_worker(definition)
         sequences, held, held_tokens = TaskContext.get().partitionId() << 32, [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
