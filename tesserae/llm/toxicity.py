@@ -234,10 +234,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str, repor
     return documents.select(*dict.fromkeys((*kept, "text"))).mapInArrow(score, schema)
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the field to all rows that this task gets; one row per part of the model, the weights without their zeros."""
+    texts, marks = [], []
+    for batch in batches:
+        texts += batch.column("text").to_pylist()
+        marks += batch.column("label").to_pylist()
+    model = learn_toxicity(texts, marks)
+    used = np.flatnonzero(model.weights)
+    parts = {"used": used.astype(float), "weights": model.weights[used], "rest": np.concatenate([[model.bias], model.transitions.ravel(), model.document])}
+    yield pa.RecordBatch.from_arrays([pa.array(list(parts)), pa.array([p.tobytes() for p in parts.values()], pa.binary())], names=["part", "numbers"])
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model learned from at most 1,500 labelled documents of either class; fold 0 of 5 is held out."""
-    rows = labelled_texts(documents, labels, "toxic", fold(5) != 0, PER_CLASS).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    return learn_toxicity([row["text"] for row in rows], [row["label"] for row in rows])
+    """A model learned from at most 1,500 labelled documents of either class; fold 0 of 5 is held out.
+
+    One task gets this bounded sample and learns from it; only the model comes to the driver.
+    """
+    sample = labelled_texts(documents, labels, "toxic", fold(5) != 0, PER_CLASS).repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    parts = {r["part"]: np.frombuffer(r["numbers"]) for r in sample.select("label", "text").mapInArrow(_learn, "part string, numbers binary").collect()}
+    if not parts:
+        return learn_toxicity([], [])
+    weights, rest = np.zeros(FEATURES), parts["rest"]
+    weights[parts["used"].astype(np.int64)] = parts["weights"]
+    return ToxicityModel(weights, float(rest[0]), rest[1:5].reshape(2, 2), rest[5:])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
