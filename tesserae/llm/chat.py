@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_END = "</turn>\n"
+#: Without this, texts of more than 20 million characters would be read as null.
+WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -77,10 +79,10 @@ def _fingerprint(paths: Column) -> Column:
 
 def field_paths(record: Column, lists: list[str]) -> Column:
     """Names of the fields of a JSON record, and ``list[].name`` for those inside the given list fields."""
-    fields = F.from_json(record, "map<string,string>")
+    fields = F.from_json(record, "map<string,string>", WHOLE_TEXTS)
 
     def inside(name: str) -> Column:
-        items = F.filter(F.from_json(fields[name], "array<map<string,string>>"), lambda item: item.isNotNull())
+        items = F.filter(F.from_json(fields[name], "array<map<string,string>>", WHOLE_TEXTS), lambda item: item.isNotNull())
         names = F.transform(F.flatten(F.transform(items, F.map_keys)), lambda key: F.concat(F.lit(f"{name}[]."), key))
         return F.coalesce(names, F.array().cast("array<string>"))
 
@@ -88,7 +90,7 @@ def field_paths(record: Column, lists: list[str]) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
-    """Add ``layout`` and ``turns`` to JSON records of any known layout; the input's other columns stay.
+    """Add ``layout`` and ``turns`` to JSON records of any known layout, or replace them; other columns stay.
 
     Fields that no layout uses don't change a record's fingerprint. Null roles and texts become empty.
     Where the record is null, no JSON object, or of an unknown layout, both new columns are null.
@@ -98,7 +100,7 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     schema = ",".join(f"`{n}` {t}" for n, t in sorted({n: t for m in LAYOUTS.values() for n, t in m.schema().items()}.items()))
     found = records.withColumns({
         "__print": _fingerprint(F.array_intersect(field_paths(F.col(record), lists), F.array(*map(F.lit, known)))),
-        "__record": F.from_json(F.col(record), schema),
+        "__record": F.from_json(F.col(record), schema, WHOLE_TEXTS),
     })
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for name, mapping in LAYOUTS.items():
@@ -118,7 +120,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_turns(records: DataFrame, learn_from: str = "assistant") -> DataFrame:
-    """Add ``formatted`` and ``loss_spans`` to rows with ``turns``; the other columns stay.
+    """Add ``formatted`` and ``loss_spans`` to rows with ``turns``, or replace them; other columns stay.
 
     A turn reads ``### role: text</turn>`` and a line break. ``loss_spans`` holds ``start`` (from 0) and
     ``length`` in characters of each text of the role to learn from. No turns give an empty text;

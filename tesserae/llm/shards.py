@@ -75,9 +75,13 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write the documents as Parquet, one folder ``shard=<prefix>`` with one file per shard; an existing path is an error."""
-    places = assign_shards(documents, limit).select("doc_id", F.concat(F.lit("s"), "shard").alias("shard")).distinct()
-    documents.drop("shard").join(places, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write the documents as Parquet, one folder ``shard=<prefix>`` with one file per shard; an existing path is an error.
+
+    Documents without an id go to one shard together. A column named ``shard`` is replaced.
+    """
+    places = assign_shards(documents, limit).select(F.col("doc_id").alias("__id"), F.concat(F.lit("s"), "shard").alias("shard")).distinct()
+    placed = documents.drop("shard").join(places, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

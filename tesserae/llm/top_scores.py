@@ -117,10 +117,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have ``vec_id`` and ``embedding``. Every component x counts as floor(256 * x), so scores are
     whole numbers; ties go to the smaller ``vec_id``. A query is not compared with the vector of its own
     id, nor with vectors of another length. Fewer than ``k`` candidates are all returned. Vectors that are
-    null, empty, or hold a null or non-finite component take no part; other columns are ignored.
+    null, empty, or hold a null or non-finite component take no part; other columns are ignored. An id on
+    several rows counts once, with the greatest of its vectors.
     """
     def valid(table: DataFrame, name: str, vector: str) -> DataFrame:
-        rows = table.where(usable() & F.col("vec_id").isNotNull())
+        rows = table.where(usable() & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         return rows.select(F.col("vec_id").alias(name), F.col("embedding").alias(vector), F.size("embedding").alias("size"))
 
     points, asked = valid(vectors, "vec_id", "embedding"), valid(queries, "query_id", "asked")

@@ -13,12 +13,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tesserae.llm.labelled import fold, labelled_texts
 from tesserae.llm.mixing import mix_documents
 from tesserae.llm.near_duplicates import near_duplicate_classes
 from tesserae.llm.packing import best_fit_decreasing, pack_documents
 from tesserae.llm.quality import learn_rules
-from tesserae.llm.shards import assign_shards
-from tesserae.llm.toxicity import learn_toxicity, score_toxicity
+from tesserae.llm.shards import assign_shards, write_shards
+from tesserae.llm.toxicity import learn_toxicity, score_toxicity, toxicity_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, label string"
 EMPTY = "doc_id long, text string, lang string, source string, n_chars long"
@@ -233,3 +234,21 @@ def test_empty_tables(spark):
 def test_checksum_is_that_of_the_ids(documents):
     row = pack_documents(documents).select("input_ids", F.crc32("input_ids").alias("c")).first()
     assert row["c"] == zlib.crc32(row["input_ids"])
+
+
+def test_documents_without_an_id_are_written_too(spark, tmp_path):
+    rows = [(1, "one", "x"), (None, "two", "x"), (2, "three", "x"), (1, "one", "x")]
+    write_shards(spark.createDataFrame(rows, "doc_id long, text string, shard string"), str(tmp_path / "out"), 4)
+    assert sorted(r["text"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["one", "one", "three", "two"]
+
+
+def test_the_model_learned_by_a_task_is_the_same(spark):
+    # Made-up insults.
+    texts = [f"{prose(i, 60)} {'snorkwit' if i % 2 else ''} {prose(i + 500, 60)}" for i in range(80)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    model = toxicity_model(documents, labels)
+    rows = labelled_texts(documents, labels, "toxic", fold(5) != 0, 1500).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    same = learn_toxicity([r["text"] for r in rows], [r["label"] for r in rows])
+    assert all(np.array_equal(a, b) for a, b in zip(model, same))
+    assert toxicity_model(documents, labels.where("false")).document[0] == learn_toxicity([], []).document[0]

@@ -86,3 +86,15 @@ def test_rules_decide_before_the_classifier(spark):
     assert (got[1]["host"], got[1]["path"]) == ("www.example.com", "/en/a") and (got[6]["host"], got[7]["path"]) == ("", "")
     assert all(r["verdict"] in ("allow", "block") for r in got.values())
     assert {r["verdict"] for r in judge_urls(pages.where("page_id = 5"), pages.where("false").select("url", "verdict")).collect()} == {"allow"}
+
+
+def test_repeated_vectors_are_found_once(spark):
+    _, table = _vectors(spark, 60, 4)
+    once = top_inner_products(table, table.where("vec_id < 5"))
+    assert sorted(map(tuple, top_inner_products(table.union(table), table.union(table).where("vec_id < 5")).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_very_long_chat_texts_are_kept(spark):
+    record = F.concat(F.lit('{"prompt": "p", "response": "'), F.repeat(F.lit("long "), 4_200_000), F.lit('"}'))
+    turns = canonical_turns(spark.range(1).select(record.alias("record")))
+    assert turns.select(F.length(F.col("turns")[1]["text"])).first()[0] == 21_000_000
