@@ -25,7 +25,7 @@ from tesserae.sources.files import read_table
 #: Text bytes per cell, bytes hashed at once, and tokens whose repeated pairs are merged before the shuffle.
 CELL_BYTES = 32 << 20
 WINDOW = 1 << 20
-SLICE_TOKENS = 700_000
+SLICE_TOKENS = 1_500_000
 #: Share of a pair's own frequency in its probability, reached by words that are frequent against RARE.
 PAIR_SHARE = 0.3
 RARE = 4.0
@@ -288,6 +288,7 @@ def _score_cell(total: float):
             used = np.flatnonzero(found[0])
             sums.append([used.astype(np.uint16)] + [f[used] for f in found])
         kinds = (np.uint16, np.uint32, np.uint32, np.float64, np.int64)
+        pa.default_memory_pool().release_unused()
         return pa.table([pairs.column("slice"), pairs.column("part"), pairs.column("rows"), pairs.column("ids"),
                          *[_blobs([s[i] for s in sums], kind) for i, kind in enumerate(kinds)]], [f.split()[0] for f in SUMS.split(", ")])
 
@@ -330,8 +331,10 @@ def text_scores(documents: DataFrame, learn: Column) -> DataFrame:
     first = counts.select("words", "counts", bucket.alias("bucket"), other)
     words = first.select((F.col("bucket") * side + F.col("other")).alias("cell"), F.lit(False).alias("follows"), "words", "counts").unionByName(
         first.select((F.col("other") * side + F.col("bucket")).alias("cell"), F.lit(True).alias("follows"), "words", "counts"))
+    # So many partitions that hardly two cells share one; a task sorts all that its partition holds.
+    pairs, words = (table.repartition(4 * side * side, "cell") for table in (texts.mapInArrow(_group_pairs(side), PAIRS), words))
     scored = (
-        texts.mapInArrow(_group_pairs(side), PAIRS).groupBy("cell").cogroup(words.groupBy("cell")).applyInArrow(_score_cell(float(total)), SUMS)
+        pairs.groupBy("cell").cogroup(words.groupBy("cell")).applyInArrow(_score_cell(float(total)), SUMS)
         .groupBy("slice", "part").applyInArrow(_add_texts, TEXTS)
         .groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "codes")]))
     return scored.select(
