@@ -333,24 +333,30 @@ def _pairs_with_pivot(keys: DataFrame, labels: DataFrame | None, pivot) -> DataF
     return pairs.select(F.least("id", "pivot").alias("one"), F.greatest("id", "pivot").alias("other")).distinct()
 
 
+def _unsettled(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, label`` of the documents that share a band with several others, one of them of another class."""
+    named = keys.join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
+    # Two documents alone in a band have been compared already.
+    mixed = named.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return named.join(mixed.where("n > 2 and low < high").select("band"), "band").select("id", "label").distinct()
+
+
 def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different classes that may be similar, as distinct ``one, other``, among documents that share a band.
 
     In any common order of shingles, two similar documents share one of those that come first: the lighter
     document among its first ones up to a weight of (1 - s) / (1 + s), the other up to 1 - s. With the
-    rarest first, documents that have only a long template in common don't meet.
+    rarest first, documents that have only a long template in common don't meet. Nor do those of which one has
+    so many shingles of its own, found in no other document, that the rest can't make up the similarity.
     """
-    named = keys.join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    # Two documents alone in a band have been compared already.
-    mixed = named.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    unsettled = named.join(mixed.where("n > 2 and low < high").select("band"), "band").select("id", "label").distinct()
-    unsettled = saved(items.join(unsettled, "id"), "unsettled")
+    unsettled = saved(_with_own_weight(saved(items.join(_unsettled(keys, labels), "id"), "unsettled")), "unsettled")
     ranked, ranks = _frequent_items(unsettled)
     weights = level_weights()
 
     def first_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen, sizes, leading, totals = [], [], [], []
+            alone = batch.column("own_weight").to_numpy()
             for value in batch.column("items"):
                 own = np.frombuffer(value.as_buffer(), np.uint32)
                 rank = np.zeros(len(own), np.int64)
@@ -370,22 +376,45 @@ def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, simil
                 row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(chosen).astype(np.int64)), batch.column("id").take(row), batch.column("label").take(row),
-                     pa.array(np.array(totals)).take(row), pa.array(np.concatenate(leading))], names=["item", "id", "label", "weight", "leads"])
+                     pa.array(np.array(totals)).take(row), pa.array(np.array(totals) - alone).take(row), pa.array(np.concatenate(leading))],
+                    names=["item", "id", "label", "weight", "common", "leads"])
 
-    found = unsettled.select("id", "label", "items").mapInArrow(first_items, "item long, id long, label long, weight double, leads boolean")
+    found = unsettled.select("id", "label", "items", "own_weight").mapInArrow(
+        first_items, "item long, id long, label long, weight double, common double, leads boolean")
     # Members of a class go together, so that a large one isn't paired with itself one by one.
     part = F.pmod(F.xxhash64("id"), F.lit(1 + unsettled.count() // 1000))
     found = saved(found.groupBy("item", "label", part.alias("part")).agg(
-        F.collect_list(F.struct("id", "weight", "leads")).alias("members")), "first-shingles")
+        F.collect_list(F.struct("id", "weight", "common", "leads")).alias("members")), "first-shingles")
     several = found.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("item")
     found = found.join(several, "item")
     lighter = found.select("item", F.col("label").alias("class"), F.filter("members", lambda m: m["leads"]).alias("leaders")).where("size(leaders) > 0")
     met = lighter.join(found, "item").where("class != label").select(F.explode("leaders").alias("light"), "members")
-    fits = F.filter("members", lambda m: (m["weight"] >= F.col("light.weight") - 1e-6) & (F.col("light.weight") >= similarity * m["weight"] - 1e-6))
+
+    def may_match(m: Column) -> Column:
+        most = F.least(m["common"], F.col("light.common"))
+        return (m["weight"] >= F.col("light.weight") - 1e-6) & (most * (1 + similarity) >= similarity * (m["weight"] + F.col("light.weight")) - 1e-6)
+
+    fits = F.filter("members", may_match)
     pairs = met.select(F.col("light.id").alias("id"), F.explode(fits).alias("heavy")).select("id", F.col("heavy.id").alias("with"))
     return pairs.select(F.least("id", "with").alias("one"), F.greatest("id", "with").alias("other")).distinct()
 
 
+def _with_own_weight(documents: DataFrame) -> DataFrame:
+    """Add ``own_weight``, the summed weight of the items that no other of these documents has."""
+    weights = level_weights()
+
+    def each_item(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("items")).to_numpy(zero_copy_only=False) // 4
+            own = np.frombuffer(b"".join(batch.column("items").to_pylist()), np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), batch.column("id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))], names=["item", "id"])
+
+    once = documents.select("items", "id").mapInArrow(each_item, "item int, id long").groupBy("item").agg(
+        F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    weight = F.get(F.array(*map(F.lit, weights.tolist())), F.col("item").bitwiseAND(LEVELS - 1))
+    return documents.join(once.groupBy("id").agg(F.sum(weight).alias("own_weight")), "id", "left").fillna(0.0, ["own_weight"])
+
+
 def _frequent_items(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent elements of ``items``, sorted, and in how many documents each is; rare ones may be missing."""
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
