@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tesserae.functions.text import field, fields
+from tesserae.functions.text import field, fields, words
 from tesserae.functions.time import in_calendar, utc_day, utc_hour_text
 from tesserae.functions.values import to_long
 from tesserae.operators.quality import Checked, split_checked
+from tesserae.operators.relational import top_per_group
 from tesserae.streaming.runners import handle_batches, publish_snapshots, read_batches, read_folder_stream, write_batch
 
 SEP = ";"
@@ -136,6 +137,48 @@ FROM f WHERE ms IS NOT NULL AND len(parts) >= 4
 """
 
 
+def trending_post_words(lines: DataFrame, line: str = "line", min_len: int = 6, k: int = 10) -> DataFrame:
+    """The ``k`` words of each UTC day that posts use more than the day before leads to expect.
+
+    ``n_posts`` counts the day's posts that hold a word, in any case. ``expected`` is that number for the day
+    before, scaled to the day's posts, and the score is ``(n_posts - expected) / sqrt(expected + 1)``, so a
+    rare word needs more than one or two new posts to lead. Scores equal to six decimals count as ties, which
+    go to the greater word. A day has no rows if there are no posts on the day before.
+    """
+    posts = parse_post_lines(lines, line).valid.select(utc_day(F.col("posted_ms")).alias("day"), "text")
+    totals = posts.groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
+    before = totals.select(F.date_add("day", 1).alias("day"), F.col("posts").alias("posts_before"))
+    growth = totals.join(before, "day").select("day", (F.col("posts") / F.col("posts_before")).alias("growth"))
+
+    long_words = F.filter(words(F.col("text")), lambda w: F.length(w) >= min_len)
+    used = posts.select("day", F.explode(F.array_distinct(F.transform(long_words, F.lower))).alias("word"))
+    used = used.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_posts"))
+    days = Window.partitionBy("word").orderBy("day")
+    follows = F.lag("day").over(days) == F.date_sub("day", 1)
+    used = used.withColumn("n_before", F.when(follows, F.lag("n_posts").over(days)).otherwise(0))
+
+    scored = used.join(growth, "day").withColumn("expected", F.col("n_before") * F.col("growth"))
+    scored = scored.withColumn("score", (F.col("n_posts") - F.col("expected")) / F.sqrt(F.col("expected") + 1)).where("score > 0")
+    best = top_per_group(scored, "day", [F.round("score", 6).desc(), F.col("word").desc()], k)
+    return best.select("day", "rank", "word", "n_posts", "expected", "score")
+
+
+TRENDING_POST_WORDS_SQL = """
+WITH p AS (SELECT string_split(line, ';') AS parts FROM post_lines),
+f AS (SELECT parts[4] AS text, CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN try_cast(parts[1] AS BIGINT) END AS ms
+      FROM p WHERE len(parts) >= 4),
+v AS (SELECT row_number() OVER () AS id, make_timestamp(ms * 1000)::DATE AS day, text FROM f WHERE ms IS NOT NULL),
+d AS (SELECT day, count(*) AS posts FROM v GROUP BY day),
+t AS (SELECT id, day, unnest(regexp_extract_all(text, '[\\p{L}\\p{Nd}_]+')) AS tok FROM v),
+w AS (SELECT day, lower(tok) AS word, count(DISTINCT id) AS n_posts FROM t WHERE length(tok) >= 6 GROUP BY ALL),
+e AS (SELECT w.day, w.word, w.n_posts, coalesce(y.n_posts, 0) * d.posts / b.posts AS expected
+      FROM w JOIN d ON d.day = w.day JOIN d b ON b.day = w.day - 1 LEFT JOIN w y ON y.word = w.word AND y.day = w.day - 1),
+s AS (SELECT *, (n_posts - expected) / sqrt(expected + 1) AS score FROM e),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY round(score, 6) DESC, word DESC) AS rank FROM s WHERE score > 0)
+SELECT day, rank, word, n_posts, expected, score FROM r WHERE rank <= 10
+"""
+
+
 def start_hourly_post_counts_stream(
     spark: SparkSession,
     folder: str,

@@ -219,6 +219,30 @@ FROM m WINDOW so_far AS (PARTITION BY app_id ORDER BY month)
 """
 
 
+def reviewer_retention(recs: DataFrame) -> DataFrame:
+    """Of the users who wrote their first review in a month, how many write reviews in each later month.
+
+    A user's reviews become a set of months inside each task first, so one shuffle by user is enough however
+    many reviews one user has. Months in which no one of a cohort wrote a review have no row.
+    """
+    users = recs.where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set(F.trunc("date", "month")).alias("months"))
+    active = users.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.groupBy("cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("n_users"))
+    # Every user of a cohort wrote a review in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("n_users") / F.col("cohort_size"))
+
+
+REVIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', date)::DATE AS month FROM recommendations),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_later, count(*) AS n_users, cohort_size, count(*) / cohort_size AS share
+FROM m JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
 def title_key(title: Column) -> Column:
     """A title's lower-cased letters and numbers, so that case, spaces and punctuation don't matter."""
     return F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]", "")

@@ -100,6 +100,10 @@ def hourly_post_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest_snapshot(spark, f"{run}/out")
 
 
+def trending_post_words(spark: SparkSession, folder: str) -> DataFrame:
+    return posts.trending_post_words(read_table(spark, folder, "post_lines"))
+
+
 def user_posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "user_posting_sessions")
     lines = read_folder_stream(spark, folder, "line string", glob="post_lines.parquet")
@@ -364,6 +368,10 @@ def game_review_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.game_review_history(read_table(spark, folder, "recommendations"))
 
 
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return store.reviewer_retention(read_table(spark, folder, "recommendations"))
+
+
 def catalog_store_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return store.catalog_store_comparison(
         read_table(spark, folder, "game_catalog"), read_table(spark, folder, "store_games"), read_table(spark, folder, "recommendations")

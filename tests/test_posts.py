@@ -56,6 +56,22 @@ def test_post_language_counts(spark, any_dir):
     assert_same(posts.post_language_counts(_lines(spark, any_dir)), any_dir, posts.POST_LANGUAGE_COUNTS_SQL)
 
 
+def test_trending_post_words(spark, any_dir):
+    assert_same(posts.trending_post_words(_lines(spark, any_dir)), any_dir, posts.TRENDING_POST_WORDS_SQL)
+
+
+def test_trending_words_need_the_day_before(spark):
+    day = 86_400_000
+    # Made-up posts: day 1 follows day 0, day 3 follows no day with posts.
+    data = [(f"{day * n};ann;en;{text}",) for n, text in [
+        (0, "steady words"), (0, "steady"), (1, "Eclipse eclipse tonight steady"), (1, "ECLIPSE steady"), (1, "short"), (1, ""),
+        (3, "eclipse eclipse"), (3, "eclipse")]] + [(f"{day};ann;en",), ("x;ann;en;eclipse",)]
+    got = posts.trending_post_words(spark.createDataFrame(data, "line string")).collect()
+    # "steady" is in 2 of 4 posts after 2 of 2, so it isn't trending.
+    assert [(r.day.day, r.rank, r.word, r.n_posts, r.expected, r.score) for r in got] == [
+        (2, 1, "eclipse", 2, 0.0, 2.0), (2, 2, "tonight", 1, 0.0, 1.0)]
+
+
 def test_user_posting_sessions(spark, any_dir):
     assert_same(posts.user_posting_sessions(_lines(spark, any_dir)), any_dir, posts.USER_POSTING_SESSIONS_SQL)
 

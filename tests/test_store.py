@@ -46,6 +46,14 @@ def test_platform_recommendation_rates(spark, any_dir):
     assert_same(result, any_dir, store.PLATFORM_RECOMMENDATION_RATES_SQL)
 
 
+def test_reviewer_retention(spark, any_dir):
+    recs = _t(spark, any_dir, "recommendations")
+    result = store.reviewer_retention(recs)
+    assert_same(result, any_dir, store.REVIEWER_RETENTION_SQL)
+    first = result.where("months_later = 0").agg(F.sum("cohort_size"), F.min("share")).first()
+    assert tuple(first) == (recs.select("user_id").distinct().count(), 1.0)
+
+
 def test_approx_distinct_reviewers(spark, any_dir):
     recs = _t(spark, any_dir, "recommendations")
     approx = {r.app_id: r.n_users for r in store.approx_distinct_reviewers_per_game(recs).collect()}
