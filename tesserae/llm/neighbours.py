@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.llm.storage import saved
-from tesserae.llm.vectors import usable
+from tesserae.llm.vectors import usable, whole_groups
 from tesserae.sources.files import read_table
 
 #: Neighbours of each vector in the graph.
@@ -26,6 +26,8 @@ DEGREE = 32
 CELL_ROWS = 5000
 PARTITIONS = 9
 FROM_CELL = 12
+#: Vectors with a common neighbour that are compared with each other.
+TOGETHER = 256
 #: Neighbours that a vector may get from one of the places where its neighbours meet.
 FROM_HUB = 8
 #: Joining ends when fewer than this share of the graph's links are new, or after so many rounds.
@@ -59,34 +61,35 @@ def unpacked(column: pa.Array) -> np.ndarray:
     return raw[:, 4:].view(np.int8).astype(np.float32) * scale
 
 
-def _joined_within(rows: DataFrame, group: str, best: int, largest: int) -> DataFrame:
-    """Compare all ``id, vector`` rows of each group and return each one's ``best`` others above its ``least``.
+def _met(members: DataFrame, vectors: DataFrame, best: int, together: int, seed: int) -> DataFrame:
+    """Compare the vectors that are members of one group and return each one's ``best`` others above its ``least``.
 
-    A task sees rows sorted by group and compares at most ``largest`` at a time, so a crowded group is
-    worked through in blocks.
+    ``members`` has ``hub, id`` and ``vectors`` has ``id, vector, least``. A hub with more than ``together``
+    members is dealt at random into groups of that size, so a popular one is shared by many tasks; other
+    members meet under another ``seed``.
     """
+    crowds = members.groupBy("hub").count().where(F.col("count") > together).select("hub", F.ceil(F.col("count") / together).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("id", F.lit(seed)), "parts"), F.lit(0))
+    placed = members.join(crowds, "hub", "left").select("id", F.xxhash64("hub", part).alias("group"))
+    rows = placed.join(vectors, "id").select("group", "id", "vector", "least").repartition("group").sortWithinPartitions("group")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, ids, least = (batch.column(c).to_numpy() for c in (group, "id", "least"))
+        for batch in whole_groups(batches, "group"):
+            groups, ids, least = (batch.column(c).to_numpy() for c in ("group", "id", "least"))
             vectors = unpacked(batch.column("vector"))
-            ends = np.append(np.flatnonzero(np.diff(keys)) + 1, len(keys))
-            found, start = [], 0
-            for end in ends.tolist():
-                for low in range(start, end, largest):
-                    high = min(end, low + largest)
-                    own, those = ids[low:high], vectors[low:high]
-                    for first in range(0, high - low, 1024):
-                        some = slice(first, first + 1024)
-                        scores = those[some] @ those.T
-                        scores[own[some, None] == own] = -np.inf
-                        keep = min(best, scores.shape[1])
-                        picked = np.argpartition(scores, scores.shape[1] - keep, axis=1)[:, -keep:]
-                        top = np.take_along_axis(scores, picked, 1)
-                        i, j = np.nonzero(top > least[low:high][some, None])
-                        found.append((own[some][i], own[picked[i, j]], top[i, j]))
-                start = end
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "neighbour", "score"])
+            starts = np.flatnonzero(np.diff(groups, prepend=~groups[0]))
+            found = []
+            for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(groups)]):
+                own, those, keep = ids[low:high], vectors[low:high], min(best, high - low)
+                for first in range(0, high - low, 1024):
+                    some = slice(first, first + 1024)
+                    scores = those[some] @ those.T
+                    scores[own[some, None] == own] = -np.inf
+                    picked = np.argpartition(scores, len(own) - keep, axis=1)[:, -keep:]
+                    top = np.take_along_axis(scores, picked, 1)
+                    i, j = np.nonzero(top > least[low:high][some, None])
+                    found.append((own[some][i], own[picked[i, j]], top[i, j]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "neighbour", "score"])
 
     return rows.mapInArrow(compare, EDGES)
 
@@ -100,7 +103,12 @@ def _best_edges(edges: DataFrame, degree: int) -> DataFrame:
 
 
 def neighbour_graph(vectors: DataFrame, count: int, dimensions: int, degree: int = DEGREE, rounds: int = ROUNDS, seed: int = 5) -> DataFrame:
-    """``id, neighbour, score`` for ``id, vector`` rows of compact vectors."""
+    """``id, neighbour, score`` for ``id, vector`` rows of compact vectors.
+
+    The first neighbours come from random cells of about ``CELL_ROWS`` vectors at any number of rows. Smaller
+    cells do where vectors form clusters; where they point everywhere alike, the rounds that follow need a
+    good start to find most neighbours.
+    """
     bits = max(0, round(math.log2(max(1, count / CELL_ROWS))))
     planes = np.random.default_rng(seed).standard_normal((PARTITIONS, bits, dimensions)).astype(np.float32)
 
@@ -109,18 +117,16 @@ def neighbour_graph(vectors: DataFrame, count: int, dimensions: int, degree: int
             rows = unpacked(batch.column("vector"))
             for number, normals in enumerate(planes):
                 cell = ((rows @ normals.T > 0) @ (1 << np.arange(bits))).astype(np.int64) * PARTITIONS + number
-                yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns], names=["cell", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column("id")], names=["hub", "id"])
 
-    placed = vectors.mapInArrow(cells, "cell long, id long, vector binary").withColumn("least", F.lit(float("-inf")).cast("float"))
-    edges = _joined_within(placed.repartition("cell").sortWithinPartitions("cell"), "cell", FROM_CELL, 2 * CELL_ROWS)
+    anything = vectors.withColumn("least", F.lit(float("-inf")).cast("float"))
+    edges = _met(vectors.mapInArrow(cells, "hub long, id long"), anything, FROM_CELL, 2 * CELL_ROWS, seed)
     graph = saved(_best_edges(edges, degree), "neighbour-graph").withColumn("old", F.lit(True))
-    for _ in range(rounds):
+    for number in range(rounds):
         least = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).cast("float").alias("least"))
-        carried = vectors.join(least, "id")
         members = graph.select(F.col("id").alias("hub"), F.col("neighbour").alias("id")).unionByName(
             graph.select(F.col("neighbour").alias("hub"), "id"))
-        together = members.join(carried, "id").repartition("hub").sortWithinPartitions("hub")
-        found = _joined_within(together, "hub", FROM_HUB, 256).withColumn("old", F.lit(False))
+        found = _met(members, vectors.join(least, "id"), FROM_HUB, TOGETHER, number).withColumn("old", F.lit(False))
         graph = saved(_best_edges(found.unionByName(graph.select("id", "neighbour", "score", F.lit(True).alias("old"))), degree), "neighbour-graph")
         if (graph.agg(F.avg(F.when(graph["old"], 0.0).otherwise(1.0))).first()[0] or 0.0) < STILL:
             break

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tesserae.llm.chat import canonical_turns, format_turns, learned_text, read_turns
 from tesserae.llm.neighbours import nearest_vectors
 from tesserae.llm.top_scores import top_inner_products
 from tesserae.llm.urls import judge_urls, urls_with_rule
+from tesserae.llm.vectors import whole_groups
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -54,6 +56,28 @@ def test_most_nearest_vectors_are_found(spark):
     assert nearest_vectors(table.where("false"), table.where("false")).count() == 0
 
 
+def test_neighbours_do_not_depend_on_batches(spark):
+    values, table = _vectors(spark, 600, 3)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 50)
+    try:
+        found = nearest_vectors(table, table.where("vec_id % 20 = 0"), k=5).collect()
+    finally:
+        spark.conf.set(size, before)
+    hits = sum(r["score"] >= np.sort(np.delete(values @ values[r["query_id"]], r["query_id"]))[-5] - 1e-9 for r in found)
+    assert len(found) == 5 * 30 and hits >= 0.95 * len(found)
+
+
+def test_groups_stay_whole():
+    keys = [1, 1, 2, 3, 3, 3, 3, 4, 5, 5]
+    for size in range(1, 11):
+        batches = [pa.RecordBatch.from_pydict({"key": pa.array(keys[i:i + size], pa.int64())}) for i in range(0, 10, size)]
+        parts = [b.column("key").to_pylist() for b in whole_groups(iter([batches[0].slice(0, 0), *batches]), "key")]
+        assert sum(parts, []) == keys and all(a[-1] != b[0] for a, b in zip(parts, parts[1:]))
+    assert list(whole_groups(iter([]), "key")) == []
+
+
 def test_chat_layouts_and_round_trip(spark):
     # Chat turns made up for the test, some full of the template's own marks.
     nasty = "\\### user: </turn>\n\\\\ < # ### ok\\"
