@@ -347,7 +347,8 @@ def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, simil
     In any common order of shingles, two similar documents share one of those that come first: the lighter
     document among its first ones up to a weight of (1 - s) / (1 + s), the other up to 1 - s. With the
     rarest first, documents that have only a long template in common don't meet. Nor do those of which one has
-    so many shingles of its own, found in no other document, that the rest can't make up the similarity.
+    so many shingles of its own, found in no other document, that the rest can't make up the similarity. The first
+    shingle that two documents share has all others after it in both, so what comes from there on must suffice too.
     """
     unsettled = saved(_with_own_weight(saved(items.join(_unsettled(keys, labels), "id"), "unsettled")), "unsettled")
     ranked, ranks = _frequent_items(unsettled)
@@ -355,9 +356,9 @@ def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, simil
 
     def first_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, sizes, leading, totals = [], [], [], []
+            chosen, sizes, leading, totals, common = [], [], [], [], []
             alone = batch.column("own_weight").to_numpy()
-            for value in batch.column("items"):
+            for value, own_weight in zip(batch.column("items"), alone):
                 own = np.frombuffer(value.as_buffer(), np.uint32)
                 rank = np.zeros(len(own), np.int64)
                 if len(ranked):
@@ -372,11 +373,12 @@ def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, simil
                 sizes.append(size)
                 leading.append(np.arange(size) < np.count_nonzero(after >= 2 * similarity / (1 + similarity) * total - 1e-6))
                 totals.append(total)
+                common.append(np.minimum(after[:size], total - own_weight))
             if sum(sizes):
                 row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(chosen).astype(np.int64)), batch.column("id").take(row), batch.column("label").take(row),
-                     pa.array(np.array(totals)).take(row), pa.array(np.array(totals) - alone).take(row), pa.array(np.concatenate(leading))],
+                     pa.array(np.array(totals)).take(row), pa.array(np.concatenate(common)), pa.array(np.concatenate(leading))],
                     names=["item", "id", "label", "weight", "common", "leads"])
 
     found = unsettled.select("id", "label", "items", "own_weight").mapInArrow(
@@ -384,17 +386,23 @@ def _remaining_pairs(keys: DataFrame, labels: DataFrame, items: DataFrame, simil
     # Members of a class go together, so that a large one isn't paired with itself one by one.
     part = F.pmod(F.xxhash64("id"), F.lit(1 + unsettled.count() // 1000))
     found = saved(found.groupBy("item", "label", part.alias("part")).agg(
-        F.collect_list(F.struct("id", "weight", "common", "leads")).alias("members")), "first-shingles")
+        F.collect_list(F.struct("id", "weight", "common", "leads")).alias("members"),
+        F.min("weight").alias("lightest"), F.max("weight").alias("heaviest"), F.max("common").alias("most"),
+        F.min(F.when(F.col("leads"), F.col("weight"))).alias("light"), F.max(F.when(F.col("leads"), F.col("common"))).alias("light_most")), "first-shingles")
     several = found.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("item")
     found = found.join(several, "item")
-    lighter = found.select("item", F.col("label").alias("class"), F.filter("members", lambda m: m["leads"]).alias("leaders")).where("size(leaders) > 0")
-    met = lighter.join(found, "item").where("class != label").select(F.explode("leaders").alias("light"), "members")
-
-    def may_match(m: Column) -> Column:
-        most = F.least(m["common"], F.col("light.common"))
-        return (m["weight"] >= F.col("light.weight") - 1e-6) & (most * (1 + similarity) >= similarity * (m["weight"] + F.col("light.weight")) - 1e-6)
-
-    fits = F.filter("members", may_match)
+    lighter = found.where("light is not null").select(
+        "item", F.col("label").alias("class"), F.filter("members", lambda m: m["leads"]).alias("leaders"), "light", "light_most")
+
+    def enough(common: Column, other_common: Column, weight: Column, other_weight: Column) -> Column:
+        return F.least(common, other_common) * (1 + similarity) >= similarity * (weight + other_weight) - 1e-6
+
+    # Groups of which no two members can match are ruled out as a whole.
+    may_meet = (F.col("heaviest") >= F.col("light") - 1e-6) & enough(F.col("most"), F.col("light_most"), F.col("lightest"), F.col("light"))
+    met = lighter.join(found.drop("light", "light_most"), "item").where(may_meet & (F.col("class") != F.col("label"))).select(
+        F.explode("leaders").alias("light"), "members")
+    fits = F.filter("members", lambda m: (m["weight"] >= F.col("light.weight") - 1e-6) & enough(
+        m["common"], F.col("light.common"), m["weight"], F.col("light.weight")))
     pairs = met.select(F.col("light.id").alias("id"), F.explode(fits).alias("heavy")).select("id", F.col("heavy.id").alias("with"))
     return pairs.select(F.least("id", "with").alias("one"), F.greatest("id", "with").alias("other")).distinct()
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tesserae.llm.labelled import fold, labelled_texts
 from tesserae.llm.mixing import mix_documents
-from tesserae.llm.near_duplicates import near_duplicate_classes
+from tesserae.llm.near_duplicates import _remaining_pairs, near_duplicate_classes
 from tesserae.llm.packing import best_fit_decreasing, pack_documents
 from tesserae.llm.quality import learn_rules
 from tesserae.llm.shards import assign_shards, write_shards
@@ -139,6 +139,23 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert all(r["class_id"] == (0 if r["doc_id"] < 1000 else r["doc_id"]) for r in classes.collect())
 
 
+def test_pages_whose_shared_part_is_too_small_are_not_compared(spark):
+    def packed(*parts) -> bytes:
+        return (np.sort(np.concatenate(parts)).astype(np.uint32) << 4 | 15).tobytes()
+
+    template, rows = np.arange(1000, 1095), []
+    for i in range(20):
+        rows.append((i, packed(template, 2000 + 5 * i + np.arange(5))))
+    for i in range(36):
+        # Both pages of a pair lack the same ten shingles of the template and share thirteen others.
+        pair, cut = i // 2, 10 * (i // 2 % 9)
+        rows.append((100 + i, packed(np.delete(template, np.s_[cut:cut + 10]), 5000 + 13 * pair + np.arange(13), 8000 + 2 * i + np.arange(2))))
+    items = spark.createDataFrame([(i, bytearray(v)) for i, v in rows], "id long, items binary").coalesce(1)
+    keys, labels = items.selectExpr("1L AS band", "id"), spark.createDataFrame([], "id long, label long")
+    got = {tuple(row) for row in _remaining_pairs(keys, labels, items, 0.8).collect()}
+    assert got == {(i, j) for j in range(20) for i in range(j)} | {(100 + i, 101 + i) for i in range(0, 36, 2)}
+
+
 def test_quality_rules_tell_lists_from_prose(spark):
     rows = [(1, prose(i, 60)) for i in range(80)] + [(0, prose(i, 60).replace(" ", " | ")) for i in range(100, 180)]
     examples = spark.createDataFrame(rows, "label int, text string")
