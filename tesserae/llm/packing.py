@@ -9,7 +9,7 @@ group of pieces of bounded size at a time.
 
 from __future__ import annotations
 
-import array
+import itertools
 import os
 import sys
 import types
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Tokens packed together; at most about one sequence in 4,096 then stays part-filled for want of pieces.
 GROUP_TOKENS = 4096 * SEQUENCE_TOKENS
-#: New words after which a Python worker forgets those that haven't come up since.
+#: Words that a Python worker remembers from one slice of text to the next.
 KNOWN_WORDS = 400_000
+#: Words given to the tokenizer at once; its answer takes far more memory than the ids in it.
+ENCODED_TOGETHER = 2_000
 
 
 class OpenSequences:
@@ -88,8 +91,9 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 class WordTokens:
     """Token ids of words, each encoded once while it is remembered.
 
-    The tokenizer never lets a token span white space, so a text's ids are those of its words in a row. Words
-    that didn't come up among the last ``KNOWN_WORDS`` new ones are forgotten.
+    The tokenizer never lets a token span white space, so a text's ids are those of its words in a row. Known
+    words and their ids lie in a few arrays, as Python objects would take ten times the memory. When they are
+    more than ``KNOWN_WORDS``, only those of the last call are kept.
     """
 
     def __init__(self, definition: str) -> None:
@@ -97,8 +101,7 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._words, self._counts, self._ids = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     @staticmethod
     def of_worker(definition: str) -> WordTokens:
@@ -110,21 +113,29 @@ class WordTokens:
         return held.tokens
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of each word, and all ids in a row."""
-        if len(self._recent) > KNOWN_WORDS:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        new = []
-        for word in words:
-            if word not in recent:
-                if word in older:
-                    recent[word] = older[word]
-                else:
-                    new.append(word)
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            recent[word] = array.array("I", found.ids).tobytes()
-        found = [recent[w] for w in words]
-        return np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4")
+        """Number of ids of each of these different words, and all ids in a row."""
+        asked = pa.array(words, pa.string())
+        place = pc.fill_null(pc.index_in(asked, value_set=self._words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._words) + np.arange(len(new))
+        counts, ids = [self._counts], [self._ids]
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast([words[i] for i in new[at:at + ENCODED_TOGETHER]], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        known, all_counts, all_ids = pa.concat_arrays([self._words, asked.take(pa.array(new))]), np.concatenate(counts), np.concatenate(ids)
+        counts = all_counts[place]
+        ids = all_ids[runs((np.cumsum(all_counts) - all_counts)[place], counts)]
+        self._words, self._counts, self._ids = (known, all_counts, all_ids) if len(known) <= KNOWN_WORDS else (asked, counts, ids)
+        return counts, ids
+
+
+def runs(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``first[i], first[i] + 1, ...`` of ``lengths[i]`` numbers for each ``i``, in a row."""
+    ends = np.cumsum(lengths)
+    numbers = np.repeat(first - (ends - lengths), lengths)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def token_stream(texts: pa.Array, tokens: WordTokens) -> tuple[np.ndarray, np.ndarray]:
@@ -136,8 +147,7 @@ def token_stream(texts: pa.Array, tokens: WordTokens) -> tuple[np.ndarray, np.nd
     codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(counts) - 1)
     repeats = counts[codes]
     ends = np.concatenate([[0], np.cumsum(repeats)])
-    first = np.cumsum(counts) - counts
-    stream = ids[np.repeat(first[codes] - ends[:-1], repeats) + np.arange(ends[-1])]
+    stream = ids[runs((np.cumsum(counts) - counts)[codes], repeats)]
     return stream, np.diff(ends[words.starts + np.arange(len(words.starts))])
 
 

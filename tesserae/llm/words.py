@@ -19,7 +19,11 @@ class Words(NamedTuple):
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``max_bytes`` of text each, one row at least."""
+    """Cut batches into runs of rows with about ``max_bytes`` of text each, one row at least.
+
+    After each batch Arrow gives back the memory that it no longer uses; Python workers outlive their tasks and
+    would keep it while others need it.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
@@ -29,6 +33,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def encode_words(texts: pa.Array, separators: str = " \n\t\r") -> Words:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tesserae.llm import packing
 from tesserae.llm.labelled import fold, labelled_texts
 from tesserae.llm.mixing import mix_documents
 from tesserae.llm.near_duplicates import _remaining_pairs, near_duplicate_classes
-from tesserae.llm.packing import best_fit_decreasing, pack_documents
+from tesserae.llm.packing import WordTokens, best_fit_decreasing, pack_documents
 from tesserae.llm.quality import learn_rules
 from tesserae.llm.shards import assign_shards, write_shards
 from tesserae.llm.toxicity import learn_toxicity, score_toxicity, toxicity_model
@@ -68,6 +72,37 @@ def test_packing_fills_gaps_from_other_files(spark, tmp_path):
     assert len({r["sequence_id"] for r in rows}) < 1.15 * sum(r["length"] for r in rows) / 2048
 
 
+@pytest.fixture(scope="module")
+def definition():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_remembered_words_take_little_memory(definition):
+    tokens, words = WordTokens(definition), 60_000
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    for start in range(0, words, 20_000):
+        tokens.ids([f"w{i:05}" for i in range(start, start + 20_000)])
+    gc.collect()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * words
+
+
+def test_forgotten_words_are_encoded_again(definition, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(packing, "ENCODED_TOGETHER", 7)
+    tokens, tokenizer, rng = WordTokens(definition), Tokenizer.from_str(definition), random.Random(3)
+    pool = ["", "\t", "\u00e9", *dict.fromkeys(prose(5, 120).split())]
+    for _ in range(20):
+        words = rng.sample(pool, rng.randint(0, 60))
+        counts, ids = tokens.ids(words)
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        assert counts.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 3000)
