@@ -32,8 +32,10 @@ END_OF_DOCUMENT = 0
 GROUP_TOKENS = 4096 * SEQUENCE_TOKENS
 #: Words that a Python worker remembers from one slice of text to the next.
 KNOWN_WORDS = 400_000
-#: Words given to the tokenizer at once; its answer takes far more memory than the ids in it.
-ENCODED_TOGETHER = 2_000
+#: Words given to the tokenizer as one text, which takes half the time of a text for each word.
+ENCODED_TOGETHER = 300
+#: Stands after each word of such a text, so that the ids of one word can be told from those of the next.
+END_OF_WORD = "\x01"
 
 
 class OpenSequences:
@@ -93,7 +95,7 @@ class WordTokens:
 
     The tokenizer never lets a token span white space, so a text's ids are those of its words in a row. Known
     words and their ids lie in a few arrays, as Python objects would take ten times the memory. When they are
-    more than ``KNOWN_WORDS``, only those of the last call are kept.
+    more than ``KNOWN_WORDS``, the half that most calls asked for is kept.
     """
 
     def __init__(self, definition: str) -> None:
@@ -101,7 +103,9 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._end_of_word = self._tokenizer.encode(END_OF_WORD, add_special_tokens=False).ids
         self._words, self._counts, self._ids = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._calls = np.zeros(0, np.int32)
 
     @staticmethod
     def of_worker(definition: str) -> WordTokens:
@@ -120,15 +124,34 @@ class WordTokens:
         place[new] = len(self._words) + np.arange(len(new))
         counts, ids = [self._counts], [self._ids]
         for at in range(0, len(new), ENCODED_TOGETHER):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast([words[i] for i in new[at:at + ENCODED_TOGETHER]], add_special_tokens=False)]
-            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+            found = self._encoded([words[i] for i in new[at:at + ENCODED_TOGETHER]])
+            counts.append(found[0])
+            ids.append(found[1])
         known, all_counts, all_ids = pa.concat_arrays([self._words, asked.take(pa.array(new))]), np.concatenate(counts), np.concatenate(ids)
+        calls = np.append(self._calls, np.zeros(len(new), np.int32))
+        calls[place] += 1
+        first = np.cumsum(all_counts) - all_counts
         counts = all_counts[place]
-        ids = all_ids[runs((np.cumsum(all_counts) - all_counts)[place], counts)]
-        self._words, self._counts, self._ids = (known, all_counts, all_ids) if len(known) <= KNOWN_WORDS else (asked, counts, ids)
+        ids = all_ids[runs(first[place], counts)]
+        if len(known) > KNOWN_WORDS:
+            kept = np.argsort(-calls, kind="stable")[:KNOWN_WORDS // 2]
+            # Older calls count less each time, so that words of earlier texts make room in the end.
+            known, calls = known.take(pa.array(kept)), calls[kept] // 2
+            all_counts, all_ids = all_counts[kept], all_ids[runs(first[kept], all_counts[kept])]
+        self._words, self._counts, self._ids, self._calls = known, all_counts, all_ids, calls
         return counts, ids
 
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids in a row, as the tokenizer gives them."""
+        text = "".join(f"{word} {END_OF_WORD} " for word in words)
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._end_of_word))
+        if len(ends) == len(words):
+            return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+        # A word holds the mark itself, or the tokenizer has no id of its own for it.
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+
 
 def runs(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``first[i], first[i] + 1, ...`` of ``lengths[i]`` numbers for each ``i``, in a row."""

@@ -47,4 +47,4 @@ def encode_words(texts: pa.Array, separators: str = " \n\t\r") -> Words:
         texts = pc.replace_substring(texts, separator, separators[0])
     lists = pc.split_pattern(texts, separators[0])
     words = pc.dictionary_encode(lists.flatten())
-    return Words(words.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64), words.dictionary.to_pylist())
+    return Words(words.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64), words.dictionary.to_numpy(zero_copy_only=False).tolist())

@@ -103,6 +103,40 @@ def test_forgotten_words_are_encoded_again(definition, monkeypatch):
         assert ids.tolist() == [i for e in expected for i in e]
 
 
+class RecordingTokenizer:
+    """Notes the texts that it is given."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.texts = tokenizer, []
+
+    def encode_batch_fast(self, texts: list[str], **options) -> list:
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_share_texts_and_common_ones_are_kept(definition, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 600)
+    tokens = WordTokens(definition)
+    tokens._tokenizer = recorded = RecordingTokenizer(tokens._tokenizer)
+    common = [f"common{i}" for i in range(200)]
+    first, _ = tokens.ids(common), tokens.ids(common)
+    tokens.ids([f"rare{i}" for i in range(500)])
+    assert len(recorded.texts) <= 4
+    recorded.texts.clear()
+    again = tokens.ids(common)
+    assert not recorded.texts
+    assert all((a == b).all() for a, b in zip(first, again))
+
+
+def test_words_that_hold_the_mark_between_words(definition):
+    # Control characters put into words for the test.
+    words = ["one", packing.END_OF_WORD, f"two{packing.END_OF_WORD}three", "", "four"]
+    counts, ids = WordTokens(definition).ids(words)
+    expected = [Tokenizer.from_str(definition).encode(word, add_special_tokens=False).ids for word in words]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 3000)
