book_title_mentions: send short lists of phrases to the texts

Symptom: The search for phrases shuffled every pair of neighbouring words of the corpus twice, however few phrases were sought.
Evidence: Over ten times the sf0.1 lines, 66 MB were shuffled; 47 MB of it was the index of word pairs (17 and 30 MB), which Spark shuffles because it cannot know beforehand how few pairs the phrases have.
Fix: A small job counts the pairs of the phrases. Up to 50,000 of them are sent to every task and meet the index there; for longer lists the index is shuffled as before.
Effect: at 1 GB of input CPU 251 -> 221 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 169 -> 111 MB; at 6 GB of input CPU 852 -> 549 s, shuffle 4.78 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.06 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 248 -> 186 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 169 -> 111 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tesserae.functions.text import text_after, words
 from tesserae.operators.relational import top_per_group
 
+#: Pairs of neighbouring words in phrases that are sent to every task at most; they take a few MB.
+SENT_PAIRS = 50_000
+
 
 def tokenize(df: DataFrame, text: str = "text", min_len: int = 1, keep: tuple[str, ...] = ("doc",), name: str = "word") -> DataFrame:
     """One row per word token of ``text`` with at least ``min_len`` code points, then lower-cased.
@@ -72,7 +75,9 @@ def phrase_mentions(df: DataFrame, phrases: DataFrame, text: str = "text", phras
     same words are one.
 
     Each phrase is looked up by its rarest pair of neighbouring words in an index of all pairs and their places;
-    only texts with that pair are then compared with the whole phrase. Both lists may be of any size.
+    only texts with that pair are then compared with the whole phrase. Both lists may be of any size. Short lists
+    of phrases are sent to all tasks, which saves shuffling the index; a small job first counts their pairs, and
+    beyond ``SENT_PAIRS`` the index is shuffled.
     """
     def pairs(of: str) -> Column:
         second = F.slice(of, 2, F.greatest(F.size(of) - 1, F.lit(0)))
@@ -83,11 +88,16 @@ def phrase_mentions(df: DataFrame, phrases: DataFrame, text: str = "text", phras
     rows = df.select(F.col(doc).alias("doc"), F.xxhash64(doc, text).alias("row"), lower_words(F.col(text)).alias("words"))
     index = rows.select("row", pairs("words"))
     parts = wanted.select("sought", pairs("sought")).withColumnRenamed("at", "offset")
-    counts = index.join(parts.select("pair").distinct(), "pair").groupBy("pair").agg(F.count(F.lit(1)).alias("places"))
+    few = parts.limit(SENT_PAIRS + 1).count() <= SENT_PAIRS
+
+    def places_of(some: DataFrame) -> DataFrame:
+        return index.join(F.broadcast(some) if few else some, "pair")
+
+    counts = places_of(parts.select("pair").distinct()).groupBy("pair").agg(F.count(F.lit(1)).alias("places"))
     rarest = top_per_group(parts.join(counts, "pair", "left"), "sought", [F.coalesce("places", F.lit(0)), F.col("offset")], rank=None)
 
     # Rows are known by a hash; comparing the words themselves makes up for rows that share one.
-    found = index.join(rarest.where("places > 0"), "pair").select("row", "sought", (F.col("at") - F.col("offset") + 1).alias("start"))
+    found = places_of(rarest.where("places > 0")).select("row", "sought", (F.col("at") - F.col("offset") + 1).alias("start"))
     matches = rows.join(found.where("start > 0").distinct(), "row").where(F.slice("words", F.col("start"), F.size("sought")) == F.col("sought"))
     return matches.groupBy(F.array_join("sought", " ").alias("phrase"), "doc").agg(F.count(F.lit(1)).alias("n"))
 
