@@ -79,3 +79,9 @@ def test_same_result_in_any_time_zone_and_partitioning(spark, sf_dir, name):
         other = rows([(str(r.window_start), r.source, r.n) for r in other_rows])
         base = rows(base)
     assert base == other
+
+
+def test_user_summary_shuffles_reviews_by_review_and_by_user_only(spark, sf_dir):
+    plan = _plan(tables.user_recommendation_summary(spark, sf_dir))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert sorted({re.sub(r"#\d+L?", "", k) for k in keys}) == ["review_id", "user_id"]

@@ -27,6 +27,18 @@ def test_user_recommendation_summary(spark, any_dir):
     assert_same(result, any_dir, store.USER_RECOMMENDATION_SUMMARY_SQL)
 
 
+def test_user_summary_of_odd_reviews(spark):
+    # Made-up reviews: a repeated one, two of one game, some without a game or a user, and a user with no known value.
+    recs = spark.createDataFrame(
+        [(1, 7, 10, True, 1.0), (1, 7, 10, True, 1.0), (2, 7, 10, False, 2.0), (3, 7, None, True, None), (4, 7, None, None, 4.0),
+         (5, None, 10, True, 5.0), (6, 8, None, None, None)],
+        "review_id bigint, user_id bigint, app_id bigint, is_recommended boolean, hours double")
+    users = spark.createDataFrame([(7,), (7,), (9,), (None,)], "user_id bigint")
+    got = {r.user_id: tuple(r)[1:] for r in store.user_recommendation_summary(recs, users).collect()}
+    assert got == {7: (4, 2, 7.0, 0.5, True), None: (1, 1, 5.0, 1.0, False), 8: (1, 1, None, None, False)}
+    assert store.user_recommendation_summary(recs.where("false"), users).count() == 0
+
+
 def test_tag_recommendation_rates(spark, any_dir):
     result = store.tag_recommendation_rates(_t(spark, any_dir, "recommendations"), _t(spark, any_dir, "game_metadata"))
     assert result.count() == 10
